@@ -11,10 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.curation import write_curated
-from blotter.plans import calendar
+from blotter.operators.curation import refresh_curated, write_curated
+from blotter.plans import (
+    calendar,
+    codes,
+    dayparts,
+    estimates,
+    geocoding,
+    income,
+    quality,
+    stations,
+)
 from blotter.session import new_table_path
-from blotter.sources.tables import IncidentTables
+from blotter.sources.files import read_delimited_text, write_delimited_text
+from blotter.sources.tables import EXTRACT_TABLES, IncidentTables
+
+# The year the published incomes describe.
+INCOME_SURVEY_YEAR = 2015
 
 
 def _curated(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +87,271 @@ def year_over_year_by_area(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.weekday_hour_counts(_curated(spark, folder))
+
+
+# Parts of the day
+
+
+def street_day_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return dayparts.street_day_parts(_curated(spark, folder))
+
+
+def street_day_parts_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return dayparts.street_day_parts_by_year(_curated(spark, folder))
+
+
+def day_part_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    return dayparts.day_part_by_area(_curated(spark, folder))
+
+
+def day_part_by_premise(spark: SparkSession, folder: str) -> DataFrame:
+    return dayparts.day_part_by_premise(_curated(spark, folder))
+
+
+def firearm_share_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    return dayparts.firearm_share_by_day_part(_curated(spark, folder))
+
+
+def export_incidents_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write curated incidents as '++' text lines to a new folder; return the
+    lines as written."""
+    path = new_table_path(spark, "incidents_text")
+    write_delimited_text(_curated(spark, folder), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def street_day_parts_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Street day parts computed from the '++' text export, read back line by line."""
+    path = new_table_path(spark, "incidents_text")
+    write_delimited_text(_curated(spark, folder), path)
+    return dayparts.street_day_parts_from_text(read_delimited_text(spark, path))
+
+
+# Codes, victims and areas
+
+
+def descent_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return codes.descent_counts(t.curated(), t.descent_labels())
+
+
+def mocode_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.mocode_frequencies(_curated(spark, folder))
+
+
+def crime_code_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.crime_code_mentions(_curated(spark, folder))
+
+
+def top_crime_codes_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.top_crime_codes_per_area(_curated(spark, folder))
+
+
+def victim_sex_by_crime(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.victim_sex_by_crime(_curated(spark, folder))
+
+
+def victim_age_by_descent(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.victim_age_by_descent(_curated(spark, folder))
+
+
+def arrest_share_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.arrest_share_by_area_year(_curated(spark, folder))
+
+
+def firearm_incidents_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.firearm_incidents_by_area_year(_curated(spark, folder))
+
+
+def area_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.area_name_conflicts(_curated(spark, folder))
+
+
+def distinct_area_count(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.distinct_area_count(_curated(spark, folder))
+
+
+def duplicate_report_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.duplicate_report_numbers(_curated(spark, folder))
+
+
+# Data quality
+
+
+def profile_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.profile_table(spark, _curated(spark, folder))
+
+
+def preview_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.preview(_curated(spark, folder))
+
+
+def validate_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count failing rows per extract and check; rows with an unreadable
+    report date are written, unchanged, to a new quarantine table."""
+    t = IncidentTables(spark, folder)
+    extracts = dict(zip(EXTRACT_TABLES, t.extracts()))
+    quality.write_quarantine(
+        quality.unreadable_report_dates(extracts), new_table_path(spark, "quarantine")
+    )
+    return quality.validate_extracts(extracts, t.descent_labels())
+
+
+def extract_overlap_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    older, newer = IncidentTables(spark, folder).extracts()
+    return quality.overlap_by_month(older, newer)
+
+
+def refresh_curated_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the older extract's curated rows, then upsert the newer extract
+    into that table; returns the stored table after the refresh."""
+    t = IncidentTables(spark, folder)
+    path = new_table_path(spark, "curated_store")
+    older_name, newer_name = EXTRACT_TABLES
+    refresh_curated(spark, path, t.extract(older_name), older_name)
+    return refresh_curated(spark, path, t.extract(newer_name), newer_name)
+
+
+# ZIP codes and incomes
+
+
+def zip_income_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return income.zip_income_amounts(IncidentTables(spark, folder).incomes())
+
+
+def zip_income_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return income.zip_income_ranking(t.geocodes(), t.incomes())
+
+
+def income_extreme_zips(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return income.income_extreme_zips(t.geocodes(), t.incomes())
+
+
+def zip_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return income.zip_coverage_gaps(t.geocodes(), t.incomes())
+
+
+def descent_by_income_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return income.descent_by_income_extremes(
+        t.curated(), t.geocodes(), t.incomes(), t.descent_labels()
+    )
+
+
+def descent_by_income_extremes_once(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return income.descent_by_income_extremes_once(
+        t.curated(), t.geocodes(), t.incomes(), t.descent_labels()
+    )
+
+
+def descent_by_income_extremes_in_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Income extremes limited to reports of 2015, the year the incomes describe."""
+    t = IncidentTables(spark, folder)
+    return income.descent_by_income_extremes(
+        t.curated(), t.geocodes(), t.incomes(), t.descent_labels(), year=INCOME_SURVEY_YEAR
+    )
+
+
+def incidents_by_income_decile(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return income.incidents_by_income_decile(t.curated(), t.geocodes(), t.incomes())
+
+
+def incidents_with_zip(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return geocoding.incidents_with_zip(t.curated(), t.geocodes())
+
+
+def descent_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return geocoding.descent_by_zip(t.curated(), t.geocodes())
+
+
+def geocode_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return geocoding.geocode_join_fanout(t.curated(), t.geocodes())
+
+
+def ungeocoded_points(spark: SparkSession, folder: str) -> DataFrame:
+    t = IncidentTables(spark, folder)
+    return geocoding.ungeocoded_points(t.curated(), t.geocodes())
+
+
+# Police stations
+
+
+def _with_stations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    t = IncidentTables(spark, folder)
+    return t.curated(), t.stations()
+
+
+def incident_assigned_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.incident_assigned_distance(*_with_stations(spark, folder))
+
+
+def nearest_station_per_incident(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.nearest_station_per_incident(*_with_stations(spark, folder))
+
+
+def incident_station_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.incident_station_pairs(*_with_stations(spark, folder))
+
+
+def assigned_station_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.assigned_station_by_year(*_with_stations(spark, folder))
+
+
+def assigned_station_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.assigned_station_by_division(*_with_stations(spark, folder))
+
+
+def nearest_station_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.nearest_station_by_year(*_with_stations(spark, folder))
+
+
+def nearest_station_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.nearest_station_by_division(*_with_stations(spark, folder))
+
+
+def incidents_near_stations(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.incidents_near_stations(*_with_stations(spark, folder))
+
+
+def station_assignment_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_assignment_mismatch(*_with_stations(spark, folder))
+
+
+def station_catchment_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_catchment_comparison(*_with_stations(spark, folder))
+
+
+# Estimates and samples
+
+
+def approx_distinct_blocks_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_blocks_by_area(_curated(spark, folder))
+
+
+def approx_distinct_reports_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_reports_by_month(_curated(spark, folder))
+
+
+def approx_median_delay_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_median_delay_by_area(_curated(spark, folder))
+
+
+def approx_nearest_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    nearest = stations.nearest_station_per_incident(*_with_stations(spark, folder))
+    return estimates.approx_nearest_distance_quantiles(nearest)
+
+
+def approx_top_mocodes(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_top_mocodes(_curated(spark, folder))
+
+
+def sample_incidents_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sample_incidents_by_area(_curated(spark, folder))
