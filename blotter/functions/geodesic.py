@@ -14,7 +14,7 @@ curvature of WGS-84 lie within those bounds of that radius.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions._cols import ColumnOrName, col
@@ -157,3 +157,105 @@ def geodesic_km(
     )
     steps = F.sequence(F.lit(1), F.lit(max_iterations))
     return F.when(valid, F.aggregate(steps, start, step, finish))
+
+
+_counter = iter(range(1 << 62))
+
+
+def _finite_sql(x: str) -> str:
+    return f"({x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) < double('Infinity'))"
+
+
+def _step_sql(lam: str, su1: str, cu1: str, su2: str, cu2: str) -> dict[str, str]:
+    """SQL for sin and cos of sigma, sigma, sin(alpha) and cos2(alpha) of one step."""
+    ss = (
+        f"sqrt(pow({cu2} * sin({lam}), 2) + "
+        f"pow({cu1} * {su2} - {su1} * {cu2} * cos({lam}), 2))"
+    )
+    cs = f"({su1} * {su2} + {cu1} * {cu2} * cos({lam}))"
+    # Coincident points: sin(sigma) = 0 leaves sin(alpha) at 0.
+    sa = f"coalesce(try_divide({cu1} * {cu2} * sin({lam}), {ss}), 0D)"
+    return {"ss": ss, "cs": cs, "sg": f"atan2({ss}, {cs})", "sa": sa, "ca": f"(1D - pow({sa}, 2))"}
+
+
+def with_geodesic_km(
+    df: DataFrame,
+    lat1: str,
+    lon1: str,
+    lat2: str,
+    lon2: str,
+    out: str = "distance",
+    iterations: int = 10,
+    tolerance: float = 1e-12,
+) -> DataFrame:
+    """Add column ``out``: the same ellipsoidal distance as :func:`geodesic_km`,
+    as a short chain of projections that compiles to generated code.
+
+    ``lat1`` .. ``lon2`` are column names (nested fields allowed, such as
+    ``"site.lat"``). Each Vincenty step is one projection reading the previous
+    step's longitude difference; the terms a step uses several times are
+    shared by Spark's common-subexpression elimination. ``iterations`` steps
+    are run; the result is NULL when the last one still moved the longitude
+    difference by more than ``tolerance`` radians (nearly antipodal points),
+    when an input is not finite, or when a latitude lies beyond plus or
+    minus 90 degrees.
+    """
+    p = f"_geo{next(_counter)}_"
+    keep = df.columns
+
+    def stage(frame: DataFrame, **exprs: str) -> DataFrame:
+        return frame.selectExpr("*", *[f"{e} AS {p}{n}" for n, e in exprs.items()])
+
+    b = repr(WGS84_B_KM)
+    f = repr(WGS84_F)
+    x1, y1, x2, y2 = (f"CAST({c} AS DOUBLE)" for c in (lat1, lon1, lat2, lon2))
+    ok = " AND ".join(
+        [_finite_sql(x) for x in (x1, y1, x2, y2)] + [f"abs({x1}) <= 90", f"abs({x2}) <= 90"]
+    )
+    s = stage(
+        df,
+        ok=ok,
+        dl=f"radians({y2} - {y1})",
+        tu1=f"(1D - {f}) * tan(radians({x1}))",
+        tu2=f"(1D - {f}) * tan(radians({x2}))",
+    )
+    s = stage(
+        s,
+        big_l=f"atan2(sin({p}dl), cos({p}dl))",
+        cu1=f"1D / sqrt(1D + {p}tu1 * {p}tu1)",
+        cu2=f"1D / sqrt(1D + {p}tu2 * {p}tu2)",
+    )
+    s = stage(s, su1=f"{p}tu1 * {p}cu1", su2=f"{p}tu2 * {p}cu2", lam0=f"{p}big_l")
+    u = (f"{p}su1", f"{p}cu1", f"{p}su2", f"{p}cu2")
+    for i in range(1, iterations + 1):
+        t = _step_sql(f"{p}lam{i - 1}", *u)
+        s = stage(s, **{f"{k}{i}": v for k, v in t.items()})
+        ss, cs, sg, sa, ca = (f"{p}{k}{i}" for k in ("ss", "cs", "sg", "sa", "ca"))
+        # Lines along the equator: cos2(alpha) = 0 leaves cos(2 sigma_m) at 0.
+        cm = f"coalesce({cs} - try_divide(2D * {p}su1 * {p}su2, {ca}), 0D)"
+        cc = f"({f} / 16D * {ca} * (4D + {f} * (4D - 3D * {ca})))"
+        moved = (
+            f"{p}big_l + (1D - {cc}) * {f} * {sa} * "
+            f"({sg} + {cc} * {ss} * ({cm} + {cc} * {cs} * (2D * pow({cm}, 2) - 1D)))"
+        )
+        s = stage(s, **{f"lam{i}": moved, f"cm{i}": cm})
+    n = iterations
+    s = stage(s, u2=f"{p}ca{n} * {(WGS84_A_KM**2 - WGS84_B_KM**2) / WGS84_B_KM**2!r}")
+    u2 = f"{p}u2"
+    s = stage(
+        s,
+        big_a=f"1D + {u2} / 16384D * (4096D + {u2} * (-768D + {u2} * (320D - 175D * {u2})))",
+        big_b=f"{u2} / 1024D * (256D + {u2} * (-128D + {u2} * (74D - 47D * {u2})))",
+    )
+    bb, cm, ss, cs = f"{p}big_b", f"{p}cm{n}", f"{p}ss{n}", f"{p}cs{n}"
+    d_sigma = (
+        f"{bb} * {ss} * ({cm} + {bb} / 4D * ({cs} * (2D * pow({cm}, 2) - 1D) - "
+        f"{bb} / 6D * {cm} * (4D * pow({ss}, 2) - 3D) * (4D * pow({cm}, 2) - 3D)))"
+    )
+    settled = f"abs({p}lam{n} - {p}lam{n - 1}) <= {tolerance!r}"
+    distance = f"CASE WHEN {p}ok AND {settled} THEN {b} * {p}big_a * ({p}sg{n} - {d_sigma}) END"
+    # The distance leaves through a one-element generator (one output row per
+    # input row). A later filter on it cannot be pushed below a generator, so
+    # the optimizer never substitutes the step expressions into a predicate,
+    # which would copy each step's expression many times over.
+    return s.selectExpr(*[f"`{k}`" for k in keep], f"explode(array({distance})) AS `{out}`")

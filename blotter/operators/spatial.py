@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geodesic import PRUNE_FACTOR, geodesic_km, haversine_km
+from blotter.functions.geodesic import PRUNE_FACTOR, haversine_km, with_geodesic_km
 from blotter.operators.lookups import bounded
 
 # Ceiling on broadcast sites; each point is compared with every site.
@@ -77,29 +77,54 @@ def nearest_site(
     with_min = F.struct(
         spherical.alias("c"), F.array_min(F.transform(spherical, lambda c: c.h)).alias("m")
     )
+    close = _let(with_min, lambda v: F.filter(v.c, lambda c: c.h <= v.m * F.lit(PRUNE_FACTOR)))
+    base = points.crossJoin(arr).select(*points.columns, close.alias("_close"))
+    cols = points.columns
+
+    # After exact pruning most points keep one candidate, which is then the
+    # nearest: only its distance is computed, with no shuffle.
+    one = base.where(F.size("_close") <= 1).select(*cols, F.col("_close")[0].s.alias("_c"))
+    one = with_geodesic_km(one, point_lat, point_lon, "_c.lat", "_c.lon", out="_d")
+    one = one.select(
+        *cols,
+        F.when(
+            F.col("_d").isNotNull(),
+            F.struct(F.col("_d").alias("d"), F.col("_c.id").alias("id"), F.col("_c").alias("s")),
+        ).alias("_best"),
+    )
 
-    def measure(v: Column) -> Column:
-        close = F.filter(v.c, lambda c: c.h <= v.m * F.lit(PRUNE_FACTOR))
-        scored = F.transform(
-            close,
-            lambda c: F.struct(
-                geodesic_km(plat, plon, c.s.lat, c.s.lon).alias("d"),
-                c.s.id.alias("id"),
-                c.s.alias("s"),
-            ),
-        )
-        return F.array_min(F.filter(scored, lambda c: c.d.isNotNull()))
-
-    best = _let(with_min, measure)
-    return (
-        points.crossJoin(arr)
-        .select(*points.columns, best.alias("_best"))
+    # Points near a bisector keep several candidates: each is measured on its
+    # own row, then the smallest (distance, id) is kept per point. Only these
+    # few rows are shuffled.
+    several = (
+        base.where(F.size("_close") > 1)
+        .withColumn("_rid", F.monotonically_increasing_id())
+        .select(*cols, "_rid", F.explode("_close").alias("_c"))
+    )
+    several = with_geodesic_km(several, point_lat, point_lon, "_c.s.lat", "_c.s.lon", out="_d")
+    ranked = F.struct(
+        F.col("_d").isNull().alias("u"),
+        F.col("_d").alias("d"),
+        F.col("_c.s.id").alias("id"),
+        F.col("_c.s").alias("s"),
+        F.struct(*cols).alias("p"),
+    )
+    several = (
+        several.groupBy("_rid")
+        .agg(F.min(ranked).alias("_m"))
         .select(
-            *points.columns,
-            *[_site_field("_best.s", f, site_id) for f in _out_fields(site_id, keep)],
-            F.col("_best.d").alias(distance),
+            *[F.col("_m.p")[c].alias(c) for c in cols],
+            F.when(
+                ~F.col("_m.u"),
+                F.struct(F.col("_m.d").alias("d"), F.col("_m.id").alias("id"), F.col("_m.s").alias("s")),
+            ).alias("_best"),
         )
     )
+    return one.unionByName(several).select(
+        *cols,
+        *[_site_field("_best.s", f, site_id) for f in _out_fields(site_id, keep)],
+        F.col("_best.d").alias(distance),
+    )
 
 
 def sites_within(
@@ -114,28 +139,31 @@ def sites_within(
     site_id: str = "fid",
     keep: Sequence[str] = (),
     distance: str = "distance",
+    within: str = "within",
     max_sites: int = MAX_SITES,
 ) -> DataFrame:
-    """One row per (point, site) pair no farther apart than ``radius_km``.
+    """(point, site) pairs that may lie within ``radius_km``, with their
+    distance and a ``within`` flag that is true for pairs no farther apart
+    than the radius.
 
     Only sites whose spherical distance is within ``PRUNE_FACTOR`` times the
-    radius are measured on the ellipsoid.
+    radius are paired and measured, so every pair within the radius is
+    present. Count or aggregate on ``within`` rather than filtering on it: a
+    filter on a computed distance would be pushed into the distance steps.
     """
     arr = _site_array(sites, site_lat, site_lon, site_id, keep, max_sites)
     plat, plon = F.col(point_lat), F.col(point_lon)
     reach = F.lit(radius_km * PRUNE_FACTOR)
     close = F.filter(_SITES, lambda s: haversine_km(plat, plon, s.lat, s.lon) <= reach)
     fields = _out_fields(site_id, keep)
-    pairs = (
-        points.crossJoin(arr)
-        .select(*points.columns, F.explode(close).alias("_s"))
-        .select(
-            *points.columns,
-            *[_site_field("_s", f, site_id) for f in fields],
-            geodesic_km(plat, plon, F.col("_s.lat"), F.col("_s.lon")).alias(distance),
-        )
+    pairs = points.crossJoin(arr).select(*points.columns, F.explode(close).alias("_s"))
+    measured = with_geodesic_km(pairs, point_lat, point_lon, "_s.lat", "_s.lon", out=distance)
+    return measured.select(
+        *points.columns,
+        *[_site_field("_s", f, site_id) for f in fields],
+        distance,
+        F.coalesce(F.col(distance) <= radius_km, F.lit(False)).alias(within),
     )
-    return pairs.where(F.col(distance) <= radius_km)
 
 
 def all_site_pairs(
@@ -159,11 +187,9 @@ def all_site_pairs(
     s = small.select(
         F.col(site_id).alias("_sid"), F.col(site_lat).alias("_slat"), F.col(site_lon).alias("_slon")
     )
-    return points.crossJoin(F.broadcast(s)).select(
-        *points.columns,
-        F.col("_sid").alias(site_id),
-        geodesic_km(point_lat, point_lon, "_slat", "_slon").alias(distance),
-    )
+    pairs = points.crossJoin(F.broadcast(s))
+    measured = with_geodesic_km(pairs, point_lat, point_lon, "_slat", "_slon", out=distance)
+    return measured.select(*points.columns, F.col("_sid").alias(site_id), distance)
 
 
 def assigned_site(
@@ -186,8 +212,7 @@ def assigned_site(
     small = bounded(sites.select(*cols), max_sites, "site table")
     renamed = small.select(*[F.col(c).alias(f"_site_{c}") for c in cols])
     joined = points.join(renamed, point_key == F.col(f"_site_{site_key}"), "inner")
-    return joined.select(
-        *points.columns,
-        *[F.col(f"_site_{k}").alias(k) for k in keep],
-        geodesic_km(point_lat, point_lon, f"_site_{site_lat}", f"_site_{site_lon}").alias(distance),
+    measured = with_geodesic_km(
+        joined, point_lat, point_lon, f"_site_{site_lat}", f"_site_{site_lon}", out=distance
     )
+    return measured.select(*points.columns, *[F.col(f"_site_{k}").alias(k) for k in keep], distance)

@@ -113,7 +113,8 @@ def incidents_near_stations(
 ) -> DataFrame:
     """Per station (all of them): located rows within ``radius_km``."""
     points = located(curated).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("c"))
-    near = sites_within(points, stations, radius_km).groupBy("fid").agg(F.sum("c").alias("n"))
+    pairs = sites_within(points, stations, radius_km)
+    near = pairs.groupBy("fid").agg(F.sum(F.when(F.col("within"), F.col("c"))).alias("n"))
     return (
         stations.select("fid", "division")
         .join(near, "fid", "left")
@@ -132,33 +133,48 @@ def station_assignment_mismatch(curated: DataFrame, stations: DataFrame) -> Data
     )
 
 
-def _weighted(df: DataFrame, n: str, mean: str) -> DataFrame:
-    measured = F.col("distance").isNotNull()
-    return df.groupBy("fid").agg(
-        F.sum("c").alias(n),
-        (
-            F.sum(F.when(measured, F.col("c") * F.col("distance")))
-            / F.sum(F.when(measured, F.col("c")))
-        ).alias(mean),
-    )
-
-
 def station_catchment_comparison(curated: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station: rows assigned to it by area against rows for which it is
-    nearest, each with its unrounded mean distance (NULL for an empty set)."""
+    nearest, each with its unrounded mean distance (NULL for an empty set).
+
+    Both measures come from one table of located rows counted per (area,
+    point): each block adds an 'assigned' row for its area's station and a
+    'nearest' row for its nearest station. A zero row per station keeps
+    stations with no incidents, so one aggregation yields the report.
+    """
     blocks = _blocks(curated)
-    assigned = assigned_site(blocks, stations, F.col("area"), "prec", keep=("fid",))
-    nearest = nearest_site(blocks, stations, keep=())
-    return (
-        stations.select("fid", "division")
-        .join(_weighted(assigned, "assigned_incidents", "assigned_mean_km"), "fid", "left")
-        .join(_weighted(nearest, "nearest_incidents", "nearest_mean_km"), "fid", "left")
-        .select(
-            "fid",
-            "division",
-            F.coalesce("assigned_incidents", F.lit(0)).cast("bigint").alias("assigned_incidents"),
-            F.coalesce("nearest_incidents", F.lit(0)).cast("bigint").alias("nearest_incidents"),
-            "assigned_mean_km",
-            "nearest_mean_km",
-        )
+    assigned = assigned_site(blocks, stations, F.col("area"), "prec", keep=("fid",)).select(
+        "fid", "c", "distance", F.lit(True).alias("is_assigned")
+    )
+    nearest = nearest_site(blocks, stations, keep=()).select(
+        "fid", "c", "distance", F.lit(False).alias("is_assigned")
+    )
+    zeros = stations.select(
+        "fid", F.lit(0).cast("bigint").alias("c"), F.lit(None).cast("double").alias("distance"),
+        F.lit(None).cast("boolean").alias("is_assigned"),
+    )
+    rows = zeros.unionByName(assigned).unionByName(nearest.where(F.col("fid").isNotNull()))
+
+    def part(flag: bool, name_n: str, name_mean: str) -> list:
+        mine = F.col("is_assigned") == flag
+        measured = mine & F.col("distance").isNotNull()
+        return [
+            F.sum(F.when(mine, F.col("c")).otherwise(0)).alias(name_n),
+            (
+                F.sum(F.when(measured, F.col("c") * F.col("distance")))
+                / F.sum(F.when(measured, F.col("c")))
+            ).alias(name_mean),
+        ]
+
+    totals = rows.groupBy("fid").agg(
+        *part(True, "assigned_incidents", "assigned_mean_km"),
+        *part(False, "nearest_incidents", "nearest_mean_km"),
+    )
+    return totals.join(F.broadcast(stations.select("fid", "division")), "fid").select(
+        "fid",
+        "division",
+        F.col("assigned_incidents").cast("bigint").alias("assigned_incidents"),
+        F.col("nearest_incidents").cast("bigint").alias("nearest_incidents"),
+        "assigned_mean_km",
+        "nearest_mean_km",
     )
