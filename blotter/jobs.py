@@ -25,6 +25,7 @@ from blotter.plans import (
 from blotter.session import new_table_path
 from blotter.sources.files import read_delimited_text, write_delimited_text
 from blotter.sources.tables import EXTRACT_TABLES, IncidentTables
+from blotter.streaming import incidents as streams
 
 # The year the published incomes describe.
 INCOME_SURVEY_YEAR = 2015
@@ -355,3 +356,57 @@ def approx_top_mocodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_incidents_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.sample_incidents_by_area(_curated(spark, folder))
+
+
+# Streams
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_table_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _extract_glob(folder: str) -> str:
+    names = ",".join(EXTRACT_TABLES)
+    return f"{folder.rstrip('/')}/{{{names}}}.parquet"
+
+
+def stream_curate_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate the extract files as a stream into a Parquet table; return it."""
+    out, checkpoint = _stream_paths(spark, "stream_curated")
+    streams.curate_stream_to(streams.read_extract_stream(spark, _extract_glob(folder)), out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def _stream_counts(
+    spark: SparkSession, folder: str, name: str, build, keys: list[str], values: list[str]
+) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, name)
+    curated = streams.curated_stream(streams.read_extract_stream(spark, _extract_glob(folder)))
+    streams.update_counts_to(build(curated), out, checkpoint)
+    return streams.latest_values(spark, out, keys, values)
+
+
+def stream_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_counts(
+        spark, folder, "stream_monthly", streams.monthly_counts, ["year", "month"], ["crime_total"]
+    )
+
+
+def stream_street_day_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_counts(
+        spark, folder, "stream_day_parts", streams.street_day_part_counts, ["day_part"], ["crime_total"]
+    )
+
+
+def stream_area_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_counts(
+        spark, folder, "stream_area_daily", streams.area_daily_counts, ["area", "day"], ["daily"]
+    )
+
+
+def stream_nearest_station_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_nearest")
+    curated = streams.curated_stream(streams.read_extract_stream(spark, _extract_glob(folder)))
+    streams.nearest_candidates_to(curated, IncidentTables(spark, folder).stations(), out, checkpoint)
+    return streams.nearest_report_by_year(spark, out)
