@@ -76,7 +76,7 @@ def sample_incidents_by_area(curated: DataFrame, fraction: float = 0.01, seed: i
     The draw is a 64-bit hash of the seed and the whole row, so a seed gives
     the same sample however the table is split into partitions or files.
     """
-    rows = _area_rows(curated)
     scale = 1 << 53
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in curated.columns]), F.lit(scale)) / scale
-    return rows.where(draw < fraction).select("dr_no", "area", "date_rptd", "crm_cd", "lat", "lon")
+    kept = curated.where(draw < fraction)
+    return _area_rows(kept).select("dr_no", "area", "date_rptd", "crm_cd", "lat", "lon")
