@@ -2,11 +2,12 @@
 every pair, and each point's assigned site.
 
 Sites (police stations) form a small table. It is size-checked, gathered into
-one array row and broadcast, so the points are never shuffled: each task
-measures its own points against the site array. For the nearest site, the
-spherical distance to every site is computed first and only sites within
-``PRUNE_FACTOR`` of the smallest one are measured on the ellipsoid; that
-pruning is exact (see :mod:`blotter.functions.geodesic`).
+one array row and broadcast, so each task measures its own points against
+the site array. For the nearest site, the spherical distance to every site is
+computed first and only sites within ``PRUNE_FACTOR`` of the smallest one are
+measured on the ellipsoid; that pruning is exact (see
+:mod:`blotter.functions.geodesic`). Points left with one candidate are never
+shuffled; only the few near a bisector are reduced by a shuffle.
 """
 
 from __future__ import annotations
