@@ -21,7 +21,7 @@ from blotter.functions import (
 )
 from blotter.functions.geodesic import with_geodesic_km
 
-# Reference distances in km on WGS-84 (coincident, city scale, equator,
+# Known distances in km on WGS-84 (coincident, city scale, equator,
 # meridian, across the antimeridian, to the pole).
 VECTORS = [
     ((34.0, -118.0, 34.0, -118.0), 0.0),
