@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.storage import stored
@@ -41,6 +41,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], passes: int = MAX
     return rows.select("source", "source_size", F.when(F.col("full"), F.col("cap").cast("double")).otherwise(F.col("weight") * level).alias("target"))
 
 
+def _draw(seed: int, id_column: str, text_column: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
+
+
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 0,
     id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
@@ -52,14 +56,15 @@ def mix_sources(
     together. Returns a row per input row: the id, ``size``, ``source``,
     ``source_size``, ``target`` (words the source should give), ``copies`` (0
     to 3 whole copies of the document), ``taken`` (words they hold) and
-    ``finish`` (when its first copy is due, from 0 to about 1: the mix's order).
+    ``finish`` (when its first copy is due, from 0 to about 1: the mix's order)
+    and ``draw`` (its place in the shuffle).
 
     Null and empty texts have size 0; they are never taken. A null source is a
     source of its own. The shuffle depends only on ids, texts and ``seed``, so
     reruns agree. Other columns are ignored.
     """
     size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    draw = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
+    draw = _draw(seed, id_column, text_column)
     rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"), size.alias("size"), draw.alias("draw"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
     buckets = max(1, rows.count() // ROWS_PER_BUCKET)
@@ -91,5 +96,17 @@ def mix_sources(
     taken = served.where(F.col("served") + F.col("ahead") - F.col("size") / 2 <= budget).groupBy("row").agg(F.count("*").alias("copies"), F.min("finish").alias("finish"))
     return queued.join(taken, "row", "left").withColumn("copies", F.coalesce("copies", F.lit(0))).select(
         F.col("id").alias(id_column), "size", F.col("source").alias(source_column), "source_size", "target", "copies",
-        (F.col("copies") * F.col("size")).alias("taken"), "finish",
+        (F.col("copies") * F.col("size")).alias("taken"), "finish", "draw",
     )
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it takes them.
+
+    Decides as :func:`mix_sources` on ``doc_id``, ``text`` and ``source``, and
+    keeps all columns. Rows repeating both id and text share their copies.
+    """
+    plan = mix_sources(docs, weights, seed).where("copies > 0").groupBy("draw").agg(F.sum("copies").alias("copies"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), _draw(seed, "doc_id", "text").alias("draw"))
+    taken = rows.dropDuplicates(["draw"]).join(plan, "draw")
+    return taken.select("row", F.explode(F.expr("sequence(1L, copies)"))).select("row.*")

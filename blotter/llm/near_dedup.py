@@ -24,9 +24,9 @@ from blotter.llm.words import U64, mix, slices, split_words, window_hashes, word
 
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_VALUES = 8, 3
-# Candidates are thinned by 256 two-bit minimum hashes. At similarity 0.75, 48
-# of them differ on average, with a deviation of 6.2; 76 leaves 4.5 deviations.
-SKETCH_VALUES, SKETCH_MAX_DIFFERENT = 256, 76
+# Candidates are thinned by 1024 two-bit minimum hashes. At similarity 0.75, 192
+# of them differ on average, with a deviation of 12.5; 242 leaves 4 deviations.
+SKETCH_VALUES, SKETCH_MAX_DIFFERENT = 1024, 242
 _FACTORS = np.random.default_rng(75).integers(1, 2**62, CHUNKS * CHUNK_VALUES + SKETCH_VALUES, dtype=U64) * U64(2) + U64(1)
 
 
@@ -46,8 +46,9 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _minima(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     low = np.full(len(factors), 2**64 - 1, U64)
-    for at in range(0, len(shingles), 4096):
-        low = np.minimum(low, (factors[:, None] * shingles[None, at : at + 4096]).min(1))
+    step = 2**18 // len(factors)
+    for at in range(0, len(shingles), step):
+        low = np.minimum(low, (factors[:, None] * shingles[None, at : at + step]).min(1))
     return low >> U64(32)
 
 
@@ -117,7 +118,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     kept, belongs to no component and links nothing. Other columns are ignored.
 
     Equal sets are first collapsed into one representative. Candidates are then
-    compared with the first document of their bucket, and after that only
+    compared with the first and last document of their bucket, and then only
     across the components so found, so a large group of alike documents costs
     one comparison for each.
     """
@@ -130,7 +131,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     classes = facts.where("n_shingles > 0 and id is not null").groupBy(same_set).agg(F.min("id").alias("class_id"))
     heads = facts.join(classes.withColumnRenamed("class_id", "id"), ["id", *same_set], "left_semi").dropDuplicates(["id", *same_set])
     keys = heads.select("id", F.explode("keys").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("tail")).where("head < tail")
     members = stored(keys.join(buckets, "key"), "shingle-buckets")
     candidates = stored(
         texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_sketches, "id long, sketch array<long>, text string"),
@@ -142,7 +143,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
         return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(lambda x: _confirm(x, percent), "a long, b long")
 
     sketch = lambda x: candidates.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"))
-    starred = members.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    ends = F.explode(F.array("head", "tail")).alias("end")
+    starred = members.select("id", ends).where("id <> end").select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
     starred = starred.join(sketch("a"), "a").join(sketch("b"), "b").where(_close("sketch_a", "sketch_b")).select("a", "b")
     links = stored(confirmed(starred), "shingle-links")
 

@@ -7,11 +7,15 @@ production settings, to every row and whole text of its table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.llm.embedding_dedup import vector_duplicates
 from blotter.llm.exact_dedup import exact_duplicates
 from blotter.llm.mixing import mix_sources
 from blotter.llm.near_dedup import near_duplicates
 from blotter.llm.packing import default_tokenizer, pack_documents
+from blotter.llm.private_data import find_private_data
+from blotter.llm.quality import is_held_out, labelled_texts, score_quality, train
 from blotter.llm.substring_dedup import remove_repeats
 
 
@@ -42,3 +46,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document enters a mix with sources weighing 5, 2 and 1."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score per document, learnt from labels outside the held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    model = train(labelled_texts(docs, _table(spark, folder, "labels")))
+    scored = score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and terms that give it away."""
+    return find_private_data(_table(spark, folder, "documents"))
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label whose cosine is 0.98 or more."""
+    return vector_duplicates(_table(spark, folder, "embeddings"))
