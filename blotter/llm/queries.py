@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from blotter.llm.embedding_dedup import vector_duplicates
 from blotter.llm.exact_dedup import exact_duplicates
+from blotter.llm.licenses import find_licenses
+from blotter.llm.line_dedup import repeated_lines as find_repeated_lines
 from blotter.llm.mixing import mix_sources
 from blotter.llm.near_dedup import near_duplicates
 from blotter.llm.packing import default_tokenizer, pack_documents
@@ -64,3 +66,13 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label whose cosine is 0.98 or more."""
     return vector_duplicates(_table(spark, folder, "embeddings"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices found in documents."""
+    return find_licenses(_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that repeat an earlier line but for one word at most."""
+    return find_repeated_lines(_table(spark, folder, "documents"))
