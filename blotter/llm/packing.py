@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -26,10 +27,14 @@ from blotter.llm.words import slices
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 PIECES_PER_GROUP = 20_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit bytes, remembered by word.
 
@@ -56,17 +61,17 @@ class WordTokenizer:
         self.names = {b: chr(256 + i) for i, b in enumerate(hidden)}
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        return [_packed(e.ids) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
     def _body(self, body: str) -> bytes:
         ids = self.bodies.get(body)
         if ids is None:
             text = body if body.isascii() else body.encode().decode("latin-1").translate(self.names)
-            ids = self.bodies[body] = np.array([t.id for t in self.model.tokenize(text)], "<u4").tobytes()
+            ids = self.bodies[body] = _packed([t.id for t in self.model.tokenize(text)])
         return ids
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(self.bodies) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS:
             self.known, self.bodies = {}, {}
         rest = []
         for word in words:
@@ -94,7 +99,7 @@ class WordTokenizer:
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int) -> Iterator[pa.RecordBatch]:
     encode = WordTokenizer(tokenizer).encode
-    end = np.array([END_ID], "<u4").tobytes()
+    end = _packed([END_ID])
     for batch in slices(batches, "text"):
         out = []
         for row, text in enumerate(batch["text"].to_pylist()):
