@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.storage import stored
 
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 10_000
 MAX_PASSES = 3
 
 
