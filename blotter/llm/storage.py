@@ -14,5 +14,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     costs only its running tasks. The table stays until its folder is removed.
     """
     path = new_table_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

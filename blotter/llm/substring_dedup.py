@@ -175,7 +175,7 @@ def remove_repeats(docs: DataFrame, texts: bool = False, id_column: str = "doc_i
     branching = compact.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     opened = compact.join(branching, "anchor").select("first.*").groupBy(_KEY).agg(F.array_sort(F.collect_set("path")).alias("paths"))
     edges = stored(
-        shared.select(*_KEY, "text").dropDuplicates(_KEY).join(opened, _KEY).mapInArrow(_edges, "edge long, id long, mark long, start long"),
+        shared.select(*_KEY, "text").join(opened, _KEY).mapInArrow(_edges, "edge long, id long, mark long, start long"),
         "passage-edges",
     )
     start = F.struct("id", "mark", "start")
@@ -185,9 +185,10 @@ def remove_repeats(docs: DataFrame, texts: bool = False, id_column: str = "doc_i
     none = F.lit(None)
     cuts = copies.select(*_KEY, "path", none.cast("long").alias("start")).unionByName(later.select(*_KEY, none.cast("int").alias("path"), "start"))
     cuts = cuts.groupBy(_KEY).agg(F.collect_set("path").alias("paths"), F.collect_set("start").alias("edges"))
-    cut = shared.select(*_KEY, "text").dropDuplicates(_KEY).join(cuts, _KEY).mapInArrow(
+    cut = shared.select(*_KEY, "text").join(cuts, _KEY).mapInArrow(
         lambda x: _strip(x, texts), f"id long, mark long, n_removed long, {text_type}"
     )
+    cut = cut.dropDuplicates(_KEY)
     new = [c for c in cut.columns if c.startswith("kept_")]
     found = outline.join(cut.select(*_KEY, "n_removed", *(F.col(c).alias(f"new_{c}") for c in new)), _KEY, "left")
     return found.select(
