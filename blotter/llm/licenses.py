@@ -33,10 +33,15 @@ BANDS, WINDOW, STEP = 20, 12, 4
 LEAST_CONTAINED = 0.9
 
 
-def _shingles(text: Column) -> Column:
-    """Hashes of each pair of neighbouring words; lower case, letters and digits."""
-    words = F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
-    return F.when(F.size(words) > 1, F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
+def _words(text: Column) -> Column:
+    """Lower-case runs of letters a-z and digits; the first or last may be empty."""
+    return F.split(F.lower(text), "[^a-z0-9]+")
+
+
+def _shingles(words: str) -> Column:
+    """Hashes of each pair of neighbouring words."""
+    rest = F.size(words) - 1
+    return F.when(rest > 0, F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.xxhash64(a, b)))
 
 
 def _bands(shingles: Column) -> Column:
@@ -57,26 +62,27 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_c
     id is an id of its own. Other columns are ignored.
 
     A window can share a band only if it holds the shingle that is the
-    template's minimum there, so texts without any such shingle are passed over
-    first; no match is lost by that.
+    template's minimum there, so texts and windows without any such shingle are
+    passed over first; no match is lost by that.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(list((templates or TEMPLATES).items()), "license string, notice string")
-    known = known.select("license", F.array_distinct(_shingles(F.col("notice"))).alias("notice")).where("notice is not null")
+    known = known.select("license", F.array_remove(_words(F.col("notice")), "").alias("words"))
+    known = known.select("license", F.array_distinct(_shingles("words")).alias("notice")).where("notice is not null")
     known = stored(known.withColumn("bands", _bands(F.col("notice"))), "license-templates")
     lowest = [r.shingle for r in known.select(F.explode("bands.shingle").alias("shingle")).distinct().collect()]
     longest = known.agg(F.max(F.size("notice"))).first()[0] or 0
 
-    rows = docs.select(F.col(id_column).alias("id"), _shingles(F.col(text_column)).alias("shingles"))
-    holds = F.arrays_overlap("shingles", F.lit(lowest).cast("array<long>")) if lowest else F.lit(False)
-    rows = stored(rows.where(holds), "license-texts")
+    rows = docs.select(F.col(id_column).alias("id"), _words(F.col(text_column)).alias("words"))
+    rows = rows.select("id", _shingles("words").alias("shingles"))
+    holds = lambda shingles: F.arrays_overlap(shingles, F.lit(lowest).cast("array<long>")) if lowest else F.lit(False)
+    rows = stored(rows.where(holds(F.col("shingles"))), "license-texts")
 
-    at = F.explode(F.expr(f"sequence(0, greatest(size(shingles) - {WINDOW - STEP}, 0), {STEP})")).alias("at")
-    windows = rows.select("id", "shingles", at).select(
-        "id", "at", F.slice("shingles", F.col("at") + 1, WINDOW).alias("window"),
-        F.slice("shingles", F.greatest(F.col("at") - longest, F.lit(0)) + 1, WINDOW + 2 * longest).alias("around"),
-    )
-    windows = windows.where("size(window) > 0").withColumn("bands", _bands(F.col("window")))
+    starts = F.expr(f"sequence(0, greatest(size(shingles) - {WINDOW - STEP}, 0), {STEP})")
+    window = lambda at: F.slice("shingles", at + 1, WINDOW)
+    around = lambda at: F.slice("shingles", F.greatest(at - longest, F.lit(0)) + 1, WINDOW + 2 * longest)
+    parts = F.transform(F.filter(starts, lambda at: holds(window(at))), lambda at: F.struct(at.alias("at"), window(at).alias("window"), around(at).alias("around")))
+    windows = rows.select("id", F.explode(parts).alias("part")).select("id", "part.*").withColumn("bands", _bands(F.col("window")))
     keys = windows.select("id", "at", "around", F.posexplode("bands.shingle").alias("band", "shingle"))
     shared = known.select("license", "notice", F.posexplode("bands.shingle").alias("band", "shingle"))
     retrieved = keys.join(shared, ["band", "shingle"]).withColumn("contained", F.size(F.array_intersect("notice", "around")) / F.size("notice"))
