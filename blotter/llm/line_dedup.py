@@ -23,50 +23,54 @@ from blotter.llm.words import U64, mix, slices, split_words, word_hashes
 
 LEAST_WORDS = 8
 _BASE = 0x9E3779B97F4A7C17
+_UNBASE = pow(_BASE, -1, 2**64)
 _LAST_ID = 2**63 - 1
+_HALVES = [f"half_{i}" for i in range(4)]
 _PLACE = ["id", "mark", "line"]
 
 
-def _powers(n: int) -> np.ndarray:
-    out = np.full(n + 1, _BASE, U64)
-    out[0] = 1
-    return np.cumprod(out, dtype=U64)
+class _Ranges:
+    """Hashes of runs of words, all taken from one running sum."""
 
+    def __init__(self, hashes: np.ndarray):
+        up, self.down = (np.full(len(hashes) + 1, base, U64) for base in (_BASE, _UNBASE))
+        up[0] = self.down[0] = 1
+        up, self.down = np.cumprod(up, dtype=U64), np.cumprod(self.down, dtype=U64)
+        self.sums = np.concatenate([np.zeros(1, U64), np.cumsum(hashes * up[:-1], dtype=U64)])
 
-def _line_hash(words: np.ndarray) -> np.ndarray:
-    return mix((words * _powers(len(words))[: len(words)]).sum(keepdims=True) + U64(len(words)))
+    def whole(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Hashes of words a to b - 1."""
+        return mix((self.sums[b] - self.sums[a]) * self.down[a] + (b - a).astype(U64))
 
-
-def _halves(words: np.ndarray) -> np.ndarray:
-    """Keys of the first and last halves, also as a line one word shorter has them."""
-    n = len(words)
-    sizes = {n // 2, (n - 1) // 2}
-    return np.concatenate([_line_hash(part) ^ U64(side) for k in sizes for side, part in enumerate((words[:k], words[n - k :]))])
-
-
-def _without_each(words: np.ndarray) -> np.ndarray:
-    """Hashes of the line without word 0, 1, 2, ..."""
-    powers = _powers(len(words))
-    before = np.concatenate([[U64(0)], np.cumsum(words * powers[:-1], dtype=U64)])
-    return mix(before[:-1] + (before[-1] - before[1:]) * U64(pow(_BASE, -1, 2**64)) + U64(len(words) - 1))
+    def without(self, a: np.ndarray, b: np.ndarray, i: np.ndarray) -> np.ndarray:
+        """Hashes of words a to b - 1 without word i."""
+        rest = self.sums[i] - self.sums[a] + (self.sums[b] - self.sums[i + 1]) * U64(_UNBASE)
+        return mix(rest * self.down[a] + (b - a - 1).astype(U64))
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = split_words(batch["text"])
-        hashes, rows = word_hashes(words), list(zip(words.first[:-1], words.first[1:]))
-        whole = [_line_hash(hashes[a:b]).view(np.int64)[0] if b > a else None for a, b in rows]
-        halves = [_halves(hashes[a:b]).view(np.int64) if b - a >= LEAST_WORDS else np.zeros(0, np.int64) for a, b in rows]
-        columns = {c: batch[c] for c in _PLACE} | {"whole": pa.array(whole, pa.int64()), "halves": pa.array(halves, pa.list_(pa.int64()))}
+        ranges, a, b = _Ranges(word_hashes(words)), words.first[:-1], words.first[1:]
+        n = b - a
+        columns = {c: batch[c] for c in _PLACE}
+        columns["whole"] = pa.array(ranges.whole(a, b).view(np.int64), mask=n == 0)
+        # The first and last halves, also as a line one word shorter has them.
+        for i, size in enumerate((n // 2, (n - 1) // 2)):
+            skip = (n < LEAST_WORDS) | (i * n % 2 == 1)
+            size = np.where(skip, 0, size)
+            columns[f"half_{2 * i}"] = pa.array(ranges.whole(a, a + size).view(np.int64), mask=skip)
+            columns[f"half_{2 * i + 1}"] = pa.array((ranges.whole(b - size, b) ^ U64(1)).view(np.int64), mask=skip)
         yield pa.RecordBatch.from_pydict(columns)
 
 
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = split_words(batch["text"])
-        hashes = word_hashes(words)
-        keys = [_without_each(hashes[a:b]).view(np.int64) for a, b in zip(words.first[:-1], words.first[1:])]
-        yield pa.RecordBatch.from_pydict({c: batch[c] for c in [*_PLACE, "whole", "text"]} | {"keys": pa.array(keys, pa.list_(pa.int64()))})
+        a, b = (np.repeat(x, np.diff(words.first)) for x in (words.first[:-1], words.first[1:]))
+        keys = _Ranges(word_hashes(words)).without(a, b, np.arange(len(a))).view(np.int64)
+        keys = pa.ListArray.from_arrays(words.first.astype(np.int32), keys)
+        yield pa.RecordBatch.from_pydict({c: batch[c] for c in [*_PLACE, "whole", "text"]} | {"keys": keys})
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:
@@ -101,11 +105,11 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64(text_column).alias("mark"), F.col(text_column).alias("text"))
     split = rows.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     place_type = "id long, mark long, line int"
-    lines = stored(split.mapInArrow(_outline, f"{place_type}, whole long, halves array<long>").where("whole is not null"), "lines")
+    lines = stored(split.mapInArrow(_outline, f"{place_type}, whole long, " + ", ".join(f"{h} long" for h in _HALVES)).where("whole is not null"), "lines")
 
     place = F.struct(*_PLACE)
-    firsts = stored(lines.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.min("halves").alias("halves")), "distinct-lines")
-    halves = firsts.select("whole", F.explode("halves").alias("half"))
+    firsts = stored(lines.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.min(h).alias(h) for h in _HALVES)), "distinct-lines")
+    halves = firsts.where("half_0 is not null").select("whole", F.explode(F.array(*_HALVES)).alias("half")).where("half is not null")
     shared = halves.groupBy("half").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high").select("half")
     wanted = halves.join(shared, "half").select("whole").distinct().join(firsts, "whole").select("whole", "first.*")
     by_text = wanted.groupBy("id", "mark").agg(F.collect_list(F.struct("line", "whole")).alias("wanted"))
