@@ -19,7 +19,7 @@ DAY_PARTS: tuple[tuple[str, int, int], ...] = (
     ("midnight", 0, 459),
 )
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def integer_text(c: ColumnOrName, data_type: str = "bigint") -> Column:

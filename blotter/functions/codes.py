@@ -35,8 +35,10 @@ def is_located(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
 
 
 def money_amount(c: ColumnOrName, data_type: str = "decimal(18,2)") -> Column:
-    """Money text such as '$52,806' as a number; NULL when unreadable ('---')."""
-    return F.regexp_replace(col(c), r"[$,]", "").try_cast(data_type)
+    """Money text such as '$52,806' as a number. Without '$' and ',' it must be
+    digits with at most two decimals; anything else ('---', '-5') gives NULL."""
+    plain = F.regexp_replace(col(c), r"[$,]", "")
+    return F.when(plain.rlike(r"^[0-9]+(\.[0-9]{1,2})?\z"), plain.try_cast(data_type))
 
 
 def split_codes(c: ColumnOrName = "mocodes") -> Column:

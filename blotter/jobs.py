@@ -209,8 +209,12 @@ def refresh_curated_incidents(spark: SparkSession, folder: str) -> DataFrame:
     t = IncidentTables(spark, folder)
     path = new_table_path(spark, "curated_store")
     older_name, newer_name = EXTRACT_TABLES
-    refresh_curated(spark, path, t.extract(older_name), older_name)
-    return refresh_curated(spark, path, t.extract(newer_name), newer_name)
+    refresh_curated(spark, path, t.extract(older_name))
+    return refresh_curated(spark, path, t.extract(newer_name))
+
+
+def top_blocks_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.top_blocks_per_area(_curated(spark, folder))
 
 
 # ZIP codes and incomes

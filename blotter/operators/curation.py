@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from blotter import schemas
 from blotter.functions.dates import parse_date_text
 
-# Partition column of a stored curated table: which load added the rows.
-SEGMENT_COLUMN = "segment"
+# Partition column of a stored curated table: year and month of the report
+# date as a number such as 201912.
+MONTH_COLUMN = "report_month"
 
 
 def parse_extract(raw: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def write_curated(curated: DataFrame, path: str) -> None:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a stored curated table kept by segments; empty if none yet."""
+    """Rows of a stored curated table kept by month; empty if none yet."""
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as err:
@@ -54,41 +55,33 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(*schemas.CURATED_COLUMNS)
 
 
-def _has_segment(spark: SparkSession, path: str, segment: str) -> bool:
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    if SEGMENT_COLUMN not in stored.columns:
-        return False
-    return bool(stored.where(F.col(SEGMENT_COLUMN) == segment).limit(1).count())
+def _month() -> Column:
+    return F.year("date_rptd") * 100 + F.month("date_rptd")
 
 
-def refresh_curated(
-    spark: SparkSession, path: str, extract: DataFrame, segment: str
-) -> DataFrame:
+def refresh_curated(spark: SparkSession, path: str, extract: DataFrame) -> DataFrame:
     """Upsert one published extract into the curated table stored at ``path``.
 
-    Rows of the extract are parsed as in :func:`curate`; only distinct rows
-    not yet stored (equal in all columns, NULLs equal) are added, as the new
-    partition ``segment=<segment>``. The partition appears whole or not at all
-    (Spark's dynamic partition overwrite renames it into place on commit), and
-    a segment already stored is never written again, so re-running the same
-    refresh, or re-running it after a stop, leaves the table as it was.
-    Returns the stored table after the refresh.
+    Rows of the extract are parsed as in :func:`curate`; only distinct rows not
+    yet stored (equal in all columns, NULLs equal) are appended. Rows are always
+    compared by content, so an extract published again with more rows adds just
+    those, and running a refresh again, also after a stop, adds only what is
+    missing. The table is kept by report month: equal rows share it, so only the
+    months of the extract are read. Returns the stored table after the refresh.
     """
-    if not _has_segment(spark, path, segment):
-        stored = read_stored(spark, path)
-        added = curate(extract).subtract(stored)
-        # Cut the lineage to the stored files before writing next to them.
-        added = added.checkpoint(eager=True)
-        (
-            added.withColumn(SEGMENT_COLUMN, F.lit(segment))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SEGMENT_COLUMN)
-            .parquet(path)
-        )
+    new = curate(extract).withColumn(MONTH_COLUMN, _month()).checkpoint(eager=True)
+    months = [r[0] for r in new.select(MONTH_COLUMN).distinct().collect()]
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        added = new
+    else:
+        month = F.col(MONTH_COLUMN)
+        same_months = stored.where(month.isin([m for m in months if m is not None]) | month.isNull())
+        added = new.exceptAll(same_months.select(*new.columns))
+    added.hint("rebalance", MONTH_COLUMN).write.mode("append").partitionBy(MONTH_COLUMN).parquet(path)
     return read_stored(spark, path)
 
 

@@ -1,30 +1,11 @@
-"""Small lookup tables: size checks before broadcasting, and code labels."""
+"""Small lookup tables: code labels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Default ceiling on rows of a lookup that is broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
 
-
-class LookupTooLarge(ValueError):
-    """A table meant for broadcasting holds more rows than allowed."""
-
-
-def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, what: str = "lookup") -> DataFrame:
-    """Check that ``df`` holds at most ``max_rows`` rows and mark it for
-    broadcasting. The check reads at most ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise LookupTooLarge(f"{what} has more than {max_rows} rows; it is broadcast to every task")
-    return F.broadcast(df)
-
-
-def label_codes(
-    df: DataFrame, labels: DataFrame, code: str, max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def label_codes(df: DataFrame, labels: DataFrame, code: str) -> DataFrame:
     """Left-join a code -> label table; unknown codes keep a NULL label.
-    ``labels`` must hold each code at most once."""
-    return df.join(bounded(labels, max_rows, "label table"), code, "left")
+    ``labels`` must hold each code at most once. Spark picks the join by size."""
+    return df.join(labels, code, "left")

@@ -6,8 +6,7 @@ one array row and broadcast, so each task measures its own points against
 the site array. For the nearest site, the spherical distance to every site is
 computed first and only sites within ``PRUNE_FACTOR`` of the smallest one are
 measured on the ellipsoid; that pruning is exact (see
-:mod:`blotter.functions.geodesic`). Points left with one candidate are never
-shuffled; only the few near a bisector are reduced by a shuffle.
+:mod:`blotter.functions.geodesic`). Points are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geodesic import PRUNE_FACTOR, haversine_km, with_geodesic_km
-from blotter.operators.lookups import bounded
+from blotter.functions.geodesic import PRUNE_FACTOR, geodesic_km, haversine_km, with_geodesic_km
 
 # Ceiling on broadcast sites; each point is compared with every site.
 MAX_SITES = 10_000
@@ -36,10 +34,9 @@ def _site_array(
 ) -> DataFrame:
     fields = [F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.col(site_id).alias("id")]
     fields += [F.col(k) for k in keep if k not in (site_id,)]
-    one_row = sites.select(F.collect_list(F.struct(*fields)).alias(_SITES))
-    # Bound the site table itself before it becomes one broadcast row.
-    bounded(sites, max_sites, "site table")
-    return F.broadcast(one_row)
+    if len(sites.select(site_id).take(max_sites + 1)) > max_sites:
+        raise ValueError(f"more than {max_sites} sites; they are broadcast as one row")
+    return F.broadcast(sites.select(F.collect_list(F.struct(*fields)).alias(_SITES)))
 
 
 def _out_fields(site_id: str, keep: Sequence[str]) -> list[str]:
@@ -84,7 +81,7 @@ def nearest_site(
 
     # After exact pruning most points keep one candidate, which is then the
     # nearest: only its distance is computed, with no shuffle.
-    one = base.where(F.size("_close") <= 1).select(*cols, F.col("_close")[0].s.alias("_c"))
+    one = base.where(F.coalesce(F.size("_close"), F.lit(0)) <= 1).select(*cols, F.get("_close", F.lit(0)).s.alias("_c"))
     one = with_geodesic_km(one, point_lat, point_lon, "_c.lat", "_c.lon", out="_d")
     one = one.select(
         *cols,
@@ -94,32 +91,13 @@ def nearest_site(
         ).alias("_best"),
     )
 
-    # Points near a bisector keep several candidates: each is measured on its
-    # own row, then the smallest (distance, id) is kept per point. Only these
-    # few rows are shuffled.
-    several = (
-        base.where(F.size("_close") > 1)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .select(*cols, "_rid", F.explode("_close").alias("_c"))
+    # Points near a bisector keep several candidates, measured on the row itself.
+    measured = F.transform(
+        "_close",
+        lambda c: F.struct(geodesic_km(plat, plon, c.s.lat, c.s.lon).alias("d"), c.s.id.alias("id"), c.s.alias("s")),
     )
-    several = with_geodesic_km(several, point_lat, point_lon, "_c.s.lat", "_c.s.lon", out="_d")
-    ranked = F.struct(
-        F.col("_d").isNull().alias("u"),
-        F.col("_d").alias("d"),
-        F.col("_c.s.id").alias("id"),
-        F.col("_c.s").alias("s"),
-        F.struct(*cols).alias("p"),
-    )
-    several = (
-        several.groupBy("_rid")
-        .agg(F.min(ranked).alias("_m"))
-        .select(
-            *[F.col("_m.p")[c].alias(c) for c in cols],
-            F.when(
-                ~F.col("_m.u"),
-                F.struct(F.col("_m.d").alias("d"), F.col("_m.id").alias("id"), F.col("_m.s").alias("s")),
-            ).alias("_best"),
-        )
+    several = base.where(F.size("_close") > 1).select(
+        *cols, F.array_min(F.filter(measured, lambda m: m.d.isNotNull())).alias("_best")
     )
     return one.unionByName(several).select(
         *cols,
@@ -177,18 +155,16 @@ def all_site_pairs(
     site_lon: str = "x",
     site_id: str = "fid",
     distance: str = "distance",
-    max_sites: int = MAX_SITES,
 ) -> DataFrame:
     """Every point with every site and their ellipsoidal distance.
 
-    The output is points times sites rows by definition; the site table is
-    size-checked and broadcast, so the points are not shuffled.
+    The output is points times sites rows by definition.
     """
-    small = bounded(sites.select(site_id, site_lat, site_lon), max_sites, "site table")
+    small = sites.select(site_id, site_lat, site_lon)
     s = small.select(
         F.col(site_id).alias("_sid"), F.col(site_lat).alias("_slat"), F.col(site_lon).alias("_slon")
     )
-    pairs = points.crossJoin(F.broadcast(s))
+    pairs = points.crossJoin(s)
     measured = with_geodesic_km(pairs, point_lat, point_lon, "_slat", "_slon", out=distance)
     return measured.select(*points.columns, F.col("_sid").alias(site_id), distance)
 
@@ -205,12 +181,11 @@ def assigned_site(
     site_lon: str = "x",
     keep: Sequence[str] = ("fid", "division"),
     distance: str = "distance",
-    max_sites: int = MAX_SITES,
 ) -> DataFrame:
     """Join each point to the site whose ``site_key`` equals ``point_key`` and
     measure the distance; points without such a site drop."""
     cols = list(dict.fromkeys([site_key, site_lat, site_lon, *keep]))
-    small = bounded(sites.select(*cols), max_sites, "site table")
+    small = sites.select(*cols)
     renamed = small.select(*[F.col(c).alias(f"_site_{c}") for c in cols])
     joined = points.join(renamed, point_key == F.col(f"_site_{site_key}"), "inner")
     measured = with_geodesic_km(

@@ -158,14 +158,13 @@ def year_over_year_by_area(curated: DataFrame) -> DataFrame:
 
 
 def weekday_hour_counts(curated: DataFrame) -> DataFrame:
-    """Rows per weekday of occurrence (1 Monday to 7 Sunday) and hour of
-    occurrence; a clock time that is no valid HHmm gives the NULL hour."""
+    """Rows per weekday of occurrence (1 Monday to 7 Sunday) and hour. The hour
+    is the clock time by 100, minutes unchecked; times outside 0 to 2359 and
+    rows without an occurrence date are left out."""
     t = integer_text("time_occ")
-    valid = t.between(0, 2359) & (t % 100 < 60)
-    hour = F.when(valid, (t / 100).cast("int"))
     return (
-        curated.where(F.col("date_occ").isNotNull())
-        .groupBy((F.weekday("date_occ") + 1).alias("weekday"), hour.alias("hour"))
+        curated.where(F.col("date_occ").isNotNull() & t.between(0, 2359))
+        .groupBy((F.weekday("date_occ") + 1).alias("weekday"), F.floor(t / 100).cast("int").alias("hour"))
         .agg(F.count(F.lit(1)).alias("crime_total"))
     )
 

@@ -2,9 +2,8 @@
 
 A candidate ZIP appears both in the reverse geocodes (as ``zipcode``) and in
 the income table (as ``zip``, same exact text) with a readable income; its
-income is the lowest readable figure published for it. The income table is a
-small lookup: it is size-checked and broadcast, and the ranking of the
-candidates runs over at most that many rows.
+income is the lowest readable figure published for it. Candidates are ranked
+in one task, which holds one row per ZIP.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import money_amount
-from blotter.operators.lookups import bounded, label_codes
+from blotter.operators.lookups import label_codes
 from blotter.plans.sqltext import over_curated
 
 
@@ -34,7 +33,7 @@ def _lowest_income(incomes: DataFrame) -> DataFrame:
 
 def candidate_zips(geocodes: DataFrame, incomes: DataFrame) -> DataFrame:
     """ZIPs with geocoded points and a readable income: zip, income."""
-    lowest = bounded(_lowest_income(incomes), what="income table")
+    lowest = _lowest_income(incomes)
     geo_zips = geocodes.select(F.col("zipcode").alias("zip")).distinct()
     return geo_zips.join(lowest, "zip")
 
@@ -170,21 +169,22 @@ def incidents_by_income_decile(
 
 
 def zip_coverage_gaps(geocodes: DataFrame, incomes: DataFrame) -> DataFrame:
-    """ZIP texts found in only one of the two tables, and which one lacks it."""
+    """ZIP texts found in only one of the two tables: ``no_income`` for one with
+    points but no income row, ``no_points`` for the reverse."""
     geo = geocodes.select(F.col("zipcode").alias("zip")).distinct()
     inc = incomes.select("zip").where(F.col("zip").isNotNull()).distinct()
-    only_geo = geo.join(inc, "zip", "left_anti").select("zip", F.lit("zip_incomes").alias("missing_from"))
+    only_geo = geo.join(inc, "zip", "left_anti").select("zip", F.lit("no_income").alias("gap"))
     only_inc = inc.join(geo, "zip", "left_anti").select(
-        "zip", F.lit("reverse_geocodes").alias("missing_from")
+        "zip", F.lit("no_points").alias("gap")
     )
     return only_geo.unionByName(only_inc)
 
 
 _CANDIDATES_SQL = """candidates AS (
-    SELECT i.zip, min(TRY_CAST(regexp_replace(i.estimated_median_income, '[$,]', '', 'g') AS DECIMAL(18,2))) AS income
+    SELECT i.zip, min(TRY_CAST(regexp_extract(regexp_replace(i.estimated_median_income, '[$,]', '', 'g'), '^[0-9]+([.][0-9]{1,2})?$') AS DECIMAL(18,2))) AS income
     FROM zip_incomes i
     WHERE i.zip IN (SELECT zipcode FROM reverse_geocodes)
-      AND TRY_CAST(regexp_replace(i.estimated_median_income, '[$,]', '', 'g') AS DECIMAL(18,2)) IS NOT NULL
+      AND TRY_CAST(regexp_extract(regexp_replace(i.estimated_median_income, '[$,]', '', 'g'), '^[0-9]+([.][0-9]{1,2})?$') AS DECIMAL(18,2)) IS NOT NULL
     GROUP BY i.zip),
 extremes AS (
     SELECT 'poorest' AS side, CAST(row_number() OVER (ORDER BY income, zip) AS INTEGER) AS position, zip, income
@@ -200,7 +200,7 @@ SELECT zip, income, CAST(row_number() OVER (ORDER BY income, zip) AS INTEGER) AS
 FROM candidates"""
 
 ZIP_INCOME_AMOUNTS_SQL = """SELECT zip, community, estimated_median_income,
-       TRY_CAST(regexp_replace(estimated_median_income, '[$,]', '', 'g') AS DECIMAL(18,2)) AS income
+       TRY_CAST(regexp_extract(regexp_replace(estimated_median_income, '[$,]', '', 'g'), '^[0-9]+([.][0-9]{1,2})?$') AS DECIMAL(18,2)) AS income
 FROM zip_incomes"""
 
 _DESCENT_BY_EXTREMES_BODY = """

@@ -13,7 +13,6 @@ from blotter.functions.clock import day_part
 from blotter.functions.codes import is_located
 from blotter.functions.dates import parse_date_text
 from blotter.operators.curation import parse_extract
-from blotter.operators.lookups import bounded
 from blotter.plans.sqltext import DAY_PART_SQL, over_curated
 
 # Validity checks of raw rows, in report order.
@@ -45,9 +44,9 @@ def preview(curated: DataFrame, n: int = 20, hide=schemas.EXTRA_CRIME_CODE_COLUM
 
 
 def _flags(raw: DataFrame, labels: DataFrame) -> DataFrame:
-    known = bounded(labels.select("vict_descent").distinct(), what="descent labels")
+    known = labels.select("vict_descent").distinct()
     known = known.select(F.col("vict_descent").alias("_code"), F.lit(True).alias("_known"))
-    rows = raw.join(F.broadcast(known), raw["vict_descent"] == known["_code"], "left")
+    rows = raw.join(known, raw["vict_descent"] == known["_code"], "left")
     d = F.col("dr_no")
     return rows.select(
         "extract",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import area_number, is_firearm, is_located
+from blotter.operators.ranking import top_n_per_group
 from blotter.operators.spatial import all_site_pairs, assigned_site, nearest_site, sites_within
 
 # Radius of the "near a station" count, in km.
@@ -108,6 +109,14 @@ def _blocks(curated: DataFrame) -> DataFrame:
     )
 
 
+def top_blocks_per_area(curated: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` block points of each area with the most located rows; ties go
+    to the lower latitude, then longitude."""
+    blocks = _blocks(curated).where(F.col("area").isNotNull()).withColumnRenamed("c", "crime_total")
+    top = top_n_per_group(blocks, ["area"], [F.desc("crime_total"), F.asc("lat"), F.asc("lon")], n)
+    return top.select("area", "rank", "lat", "lon", "crime_total")
+
+
 def incidents_near_stations(
     curated: DataFrame, stations: DataFrame, radius_km: float = NEAR_RADIUS_KM
 ) -> DataFrame:

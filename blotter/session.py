@@ -2,32 +2,24 @@
 
 Written tables go under the session's shared checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster names storage every executor
-can reach. Only a local session without that setting gets a fresh temporary
-folder of its own.
+can reach, or under its warehouse folder where that is not set.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one only for local runs."""
+    """The session's checkpoint folder, or else one in its warehouse folder."""
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder all executors share; "
-            "jobs write their tables there"
-        )
-    folder = tempfile.mkdtemp(prefix="blotter-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    if not folder:
+        sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+        folder = sc.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_table_path(spark: SparkSession, name: str) -> str:

@@ -76,7 +76,7 @@ def test_year_over_year_previous_year_only(spark):
 
 
 def test_weekday_hour(spark):
-    rows = [(dt.date(2024, 1, 1), "0930"), (dt.date(2024, 1, 7), "2400"), (None, "0100")]
+    rows = [(dt.date(2024, 1, 1), "0930"), (dt.date(2024, 1, 7), "2400"), (None, "0100"), (dt.date(2024, 1, 2), "1175"), (dt.date(2024, 1, 2), "12:30")]
     curated = spark.createDataFrame(rows, "date_occ date, time_occ string")
     out = calendar.weekday_hour_counts(curated).orderBy("weekday").collect()
-    assert [(r.weekday, r.hour, r.crime_total) for r in out] == [(1, 9, 1), (7, None, 1)]
+    assert [(r.weekday, r.hour, r.crime_total) for r in out] == [(1, 9, 1), (2, 11, 1)]

@@ -59,14 +59,25 @@ def test_write_fails_when_target_exists(spark, extracts):
 def test_refresh_is_idempotent(spark, extracts):
     a, b = extracts
     path = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
-    refresh_curated(spark, path, a, "older")
-    first = refresh_curated(spark, path, b, "newer")
-    again = refresh_curated(spark, path, b, "newer")
+    refresh_curated(spark, path, a)
+    first = refresh_curated(spark, path, b)
+    again = refresh_curated(spark, path, b)
     want = curate(a, b)
     assert first.count() == want.count() == again.count()
     assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
 
 
+def test_refresh_with_a_longer_extract(spark, extracts):
+    """An extract published again with more rows adds them, also after a stop."""
+    a, b = extracts
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
+    refresh_curated(spark, path, a.limit(1))
+    want = curate(a, b)
+    for extract in (a, b.limit(1), b, a):
+        got = refresh_curated(spark, path, extract)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_text_round_trip(spark, extracts):
     a, b = extracts
     path = os.path.join(tempfile.mkdtemp(prefix="text-"), "t")

@@ -7,7 +7,8 @@ import datetime as dt
 import pandas as pd
 
 from blotter import jobs
-from blotter.plans import codes, estimates, income
+from blotter.operators.spatial import nearest_site
+from blotter.plans import codes, estimates, income, stations
 from blotter.sources.tables import IncidentTables
 
 
@@ -21,8 +22,27 @@ def test_victim_age_by_descent(spark):
 def test_zip_coverage_gaps(spark):
     geo = spark.createDataFrame([(1.0, 1.0, "90001"), (2.0, 2.0, "90002"), (3.0, 3.0, "90002")], "lat double, lon double, zipcode string")
     inc = spark.createDataFrame([("90002", "a", "$1"), ("90003", "b", "$2"), ("90003", "b", "$2")], "zip string, community string, estimated_median_income string")
-    got = sorted((r.zip, r.missing_from) for r in income.zip_coverage_gaps(geo, inc).collect())
-    assert got == [("90001", "zip_incomes"), ("90003", "reverse_geocodes")]
+    got = sorted((r.zip, r.gap) for r in income.zip_coverage_gaps(geo, inc).collect())
+    assert got == [("90001", "no_income"), ("90003", "no_points")]
+
+
+def test_money_amounts(spark):
+    texts = {"$52,806": 52806, "$950": 950, "52,806": 52806, "7.5": 7.5, "---": None, "-5": None, "12.345": None, "1e3": None, " 7 ": None, "5\n": None, "": None, None: None}
+    rows = spark.createDataFrame([("z", "c", t) for t in texts], "zip string, community string, estimated_median_income string")
+    assert {r.estimated_median_income: r.income if r.income is None else float(r.income) for r in income.zip_income_amounts(rows).collect()} == texts
+
+
+def test_top_blocks_per_area(spark):
+    rows = [("01", 1.0, 2.0)] * 3 + [("1", 1.0, 1.0)] * 3 + [("1", 0.0, 1.0), ("x", 1.0, 1.0), ("2", 5.0, 5.0)]
+    top = stations.top_blocks_per_area(spark.createDataFrame(rows, "area string, lat double, lon double"), n=1).collect()
+    assert sorted(map(tuple, top)) == [(1, 1, 1.0, 1.0, 3), (2, 1, 5.0, 5.0, 1)]
+
+
+def test_nearest_without_sites_or_coordinates(spark):
+    points = spark.createDataFrame([(1.0, 1.0), (None, 1.0)], "lat double, lon double")
+    sites = spark.createDataFrame([(1.0, 1.5, 7, "d")], "x double, y double, fid long, division string")
+    assert [r.fid for r in nearest_site(points, sites).orderBy("lat").collect()] == [None, 7]
+    assert [r.fid for r in nearest_site(points, sites.limit(0)).collect()] == [None, None]
 
 
 def test_income_extremes_overlap_and_ties(spark):
