@@ -1,8 +1,10 @@
 """Runnable jobs: one function per report, each taking ``(spark, folder)``.
 
 ``folder`` holds the dataset's tables (see :mod:`blotter.sources.tables`).
-Every job reads the raw extracts, curates them and runs one report, returning
-a lazy DataFrame. Jobs that must write (the curated table, text exports,
+A job curates the raw extracts and runs one report, returning a lazy DataFrame.
+In place of the folder, every job takes opened tables: ``IncidentTables(spark,
+folder, stored=path)`` reads a curated table stored earlier, and
+``fmt="csv"`` reads CSV files. Jobs that must write (the curated table, text exports,
 quarantine tables, streaming outputs) write under the session's shared
 checkpoint folder to a new path per call.
 """
@@ -24,96 +26,96 @@ from blotter.plans import (
 )
 from blotter.session import new_table_path
 from blotter.sources.files import read_delimited_text, write_delimited_text
-from blotter.sources.tables import EXTRACT_TABLES, IncidentTables
+from blotter.sources.tables import EXTRACT_TABLES, IncidentTables, open_tables
 from blotter.streaming import incidents as streams
 
 # The year the published incomes describe.
 INCOME_SURVEY_YEAR = 2015
 
 
-def _curated(spark: SparkSession, folder: str) -> DataFrame:
-    return IncidentTables(spark, folder).curated()
+def _curated(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    return open_tables(spark, folder).curated()
 
 
-def curate_incidents(spark: SparkSession, folder: str) -> DataFrame:
+def curate_incidents(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     """Curate both extracts, store the table as Parquet and return it."""
     path = new_table_path(spark, "curated_incidents")
     write_curated(_curated(spark, folder), path)
     return spark.read.parquet(path)
 
 
-def busiest_months(spark: SparkSession, folder: str) -> DataFrame:
+def busiest_months(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.busiest_months(_curated(spark, folder))
 
 
-def busiest_months_by_number(spark: SparkSession, folder: str) -> DataFrame:
+def busiest_months_by_number(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.busiest_months_by_number(_curated(spark, folder))
 
 
-def busiest_months_by_occurrence(spark: SparkSession, folder: str) -> DataFrame:
+def busiest_months_by_occurrence(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.busiest_months_by_occurrence(_curated(spark, folder))
 
 
-def busiest_months_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def busiest_months_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.busiest_months_by_area(_curated(spark, folder))
 
 
-def monthly_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_incident_counts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.monthly_incident_counts(_curated(spark, folder))
 
 
-def monthly_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_counts_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.monthly_counts_by_area(_curated(spark, folder))
 
 
-def crime_part_mix_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def crime_part_mix_by_year(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.crime_part_mix_by_year(_curated(spark, folder))
 
 
-def report_delay_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def report_delay_by_year(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.report_delay_by_year(_curated(spark, folder))
 
 
-def late_reports(spark: SparkSession, folder: str) -> DataFrame:
+def late_reports(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.late_reports(_curated(spark, folder))
 
 
-def rolling_28_day_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_28_day_counts_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.rolling_28_day_counts_by_area(_curated(spark, folder))
 
 
-def year_over_year_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def year_over_year_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.year_over_year_by_area(_curated(spark, folder))
 
 
-def weekday_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
+def weekday_hour_counts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.weekday_hour_counts(_curated(spark, folder))
 
 
 # Parts of the day
 
 
-def street_day_parts(spark: SparkSession, folder: str) -> DataFrame:
+def street_day_parts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return dayparts.street_day_parts(_curated(spark, folder))
 
 
-def street_day_parts_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def street_day_parts_by_year(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return dayparts.street_day_parts_by_year(_curated(spark, folder))
 
 
-def day_part_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def day_part_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return dayparts.day_part_by_area(_curated(spark, folder))
 
 
-def day_part_by_premise(spark: SparkSession, folder: str) -> DataFrame:
+def day_part_by_premise(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return dayparts.day_part_by_premise(_curated(spark, folder))
 
 
-def firearm_share_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+def firearm_share_by_day_part(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return dayparts.firearm_share_by_day_part(_curated(spark, folder))
 
 
-def export_incidents_text(spark: SparkSession, folder: str) -> DataFrame:
+def export_incidents_text(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     """Write curated incidents as '++' text lines to a new folder; return the
     lines as written."""
     path = new_table_path(spark, "incidents_text")
@@ -121,7 +123,7 @@ def export_incidents_text(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def street_day_parts_text(spark: SparkSession, folder: str) -> DataFrame:
+def street_day_parts_text(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     """Street day parts computed from the '++' text export, read back line by line."""
     path = new_table_path(spark, "incidents_text")
     write_delimited_text(_curated(spark, folder), path)
@@ -131,66 +133,66 @@ def street_day_parts_text(spark: SparkSession, folder: str) -> DataFrame:
 # Codes, victims and areas
 
 
-def descent_counts(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def descent_counts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return codes.descent_counts(t.curated(), t.descent_labels())
 
 
-def mocode_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+def mocode_frequencies(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.mocode_frequencies(_curated(spark, folder))
 
 
-def crime_code_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def crime_code_mentions(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.crime_code_mentions(_curated(spark, folder))
 
 
-def top_crime_codes_per_area(spark: SparkSession, folder: str) -> DataFrame:
+def top_crime_codes_per_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.top_crime_codes_per_area(_curated(spark, folder))
 
 
-def victim_sex_by_crime(spark: SparkSession, folder: str) -> DataFrame:
+def victim_sex_by_crime(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.victim_sex_by_crime(_curated(spark, folder))
 
 
-def victim_age_by_descent(spark: SparkSession, folder: str) -> DataFrame:
+def victim_age_by_descent(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.victim_age_by_descent(_curated(spark, folder))
 
 
-def arrest_share_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+def arrest_share_by_area_year(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.arrest_share_by_area_year(_curated(spark, folder))
 
 
-def firearm_incidents_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+def firearm_incidents_by_area_year(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.firearm_incidents_by_area_year(_curated(spark, folder))
 
 
-def area_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def area_name_conflicts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.area_name_conflicts(_curated(spark, folder))
 
 
-def distinct_area_count(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_area_count(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.distinct_area_count(_curated(spark, folder))
 
 
-def duplicate_report_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_report_numbers(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.duplicate_report_numbers(_curated(spark, folder))
 
 
 # Data quality
 
 
-def profile_incidents(spark: SparkSession, folder: str) -> DataFrame:
+def profile_incidents(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return quality.profile_table(spark, _curated(spark, folder))
 
 
-def preview_incidents(spark: SparkSession, folder: str) -> DataFrame:
+def preview_incidents(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return quality.preview(_curated(spark, folder))
 
 
-def validate_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
+def validate_raw_extracts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     """Count failing rows per extract and check; rows with an unreadable
     report date are written, unchanged, to a new quarantine table."""
-    t = IncidentTables(spark, folder)
+    t = open_tables(spark, folder)
     extracts = dict(zip(EXTRACT_TABLES, t.extracts()))
     quality.write_quarantine(
         quality.unreadable_report_dates(extracts), new_table_path(spark, "quarantine")
@@ -198,219 +200,225 @@ def validate_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.validate_extracts(extracts, t.descent_labels())
 
 
-def extract_overlap_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    older, newer = IncidentTables(spark, folder).extracts()
+def extract_overlap_by_month(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    older, newer = open_tables(spark, folder).extracts()
     return quality.overlap_by_month(older, newer)
 
 
-def refresh_curated_incidents(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_curated_incidents(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     """Store the older extract's curated rows, then upsert the newer extract
     into that table; returns the stored table after the refresh."""
-    t = IncidentTables(spark, folder)
+    t = open_tables(spark, folder)
     path = new_table_path(spark, "curated_store")
     older_name, newer_name = EXTRACT_TABLES
     refresh_curated(spark, path, t.extract(older_name))
     return refresh_curated(spark, path, t.extract(newer_name))
 
 
-def top_blocks_per_area(spark: SparkSession, folder: str) -> DataFrame:
+def top_blocks_per_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.top_blocks_per_area(_curated(spark, folder))
 
 
 # ZIP codes and incomes
 
 
-def zip_income_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    return income.zip_income_amounts(IncidentTables(spark, folder).incomes())
+def zip_income_amounts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    return income.zip_income_amounts(open_tables(spark, folder).incomes())
 
 
-def zip_income_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def zip_income_ranking(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return income.zip_income_ranking(t.geocodes(), t.incomes())
 
 
-def income_extreme_zips(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def income_extreme_zips(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return income.income_extreme_zips(t.geocodes(), t.incomes())
 
 
-def zip_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def zip_coverage_gaps(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return income.zip_coverage_gaps(t.geocodes(), t.incomes())
 
 
-def descent_by_income_extremes(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def descent_by_income_extremes(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return income.descent_by_income_extremes(
         t.curated(), t.geocodes(), t.incomes(), t.descent_labels()
     )
 
 
-def descent_by_income_extremes_once(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def descent_by_income_extremes_once(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return income.descent_by_income_extremes_once(
         t.curated(), t.geocodes(), t.incomes(), t.descent_labels()
     )
 
 
-def descent_by_income_extremes_in_year(spark: SparkSession, folder: str) -> DataFrame:
+def descent_by_income_extremes_in_year(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     """Income extremes limited to reports of 2015, the year the incomes describe."""
-    t = IncidentTables(spark, folder)
+    t = open_tables(spark, folder)
     return income.descent_by_income_extremes(
         t.curated(), t.geocodes(), t.incomes(), t.descent_labels(), year=INCOME_SURVEY_YEAR
     )
 
 
-def incidents_by_income_decile(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def incidents_by_income_decile(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return income.incidents_by_income_decile(t.curated(), t.geocodes(), t.incomes())
 
 
-def incidents_with_zip(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def incidents_with_zip(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return geocoding.incidents_with_zip(t.curated(), t.geocodes())
 
 
-def descent_by_zip(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def descent_by_zip(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return geocoding.descent_by_zip(t.curated(), t.geocodes())
 
 
-def geocode_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def geocode_join_fanout(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return geocoding.geocode_join_fanout(t.curated(), t.geocodes())
 
 
-def ungeocoded_points(spark: SparkSession, folder: str) -> DataFrame:
-    t = IncidentTables(spark, folder)
+def ungeocoded_points(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
     return geocoding.ungeocoded_points(t.curated(), t.geocodes())
 
 
 # Police stations
 
 
-def _with_stations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    t = IncidentTables(spark, folder)
+def _with_stations(spark: SparkSession, folder: str | IncidentTables) -> tuple[DataFrame, DataFrame]:
+    t = open_tables(spark, folder)
     return t.curated(), t.stations()
 
 
-def incident_assigned_distance(spark: SparkSession, folder: str) -> DataFrame:
+def incident_assigned_distance(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.incident_assigned_distance(*_with_stations(spark, folder))
 
 
-def nearest_station_per_incident(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_station_per_incident(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.nearest_station_per_incident(*_with_stations(spark, folder))
 
 
-def incident_station_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def incident_station_pairs(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.incident_station_pairs(*_with_stations(spark, folder))
 
 
-def assigned_station_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def assigned_station_by_year(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.assigned_station_by_year(*_with_stations(spark, folder))
 
 
-def assigned_station_by_division(spark: SparkSession, folder: str) -> DataFrame:
+def assigned_station_by_division(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.assigned_station_by_division(*_with_stations(spark, folder))
 
 
-def nearest_station_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_station_by_year(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.nearest_station_by_year(*_with_stations(spark, folder))
 
 
-def nearest_station_by_division(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_station_by_division(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.nearest_station_by_division(*_with_stations(spark, folder))
 
 
-def incidents_near_stations(spark: SparkSession, folder: str) -> DataFrame:
+def incidents_near_stations(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.incidents_near_stations(*_with_stations(spark, folder))
 
 
-def station_assignment_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+def station_assignment_mismatch(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.station_assignment_mismatch(*_with_stations(spark, folder))
 
 
-def station_catchment_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def station_catchment_comparison(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.station_catchment_comparison(*_with_stations(spark, folder))
 
 
 # Estimates and samples
 
 
-def approx_distinct_blocks_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_blocks_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return estimates.approx_distinct_blocks_by_area(_curated(spark, folder))
 
 
-def approx_distinct_reports_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_reports_by_month(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return estimates.approx_distinct_reports_by_month(_curated(spark, folder))
 
 
-def approx_median_delay_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def approx_median_delay_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return estimates.approx_median_delay_by_area(_curated(spark, folder))
 
 
-def approx_nearest_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_nearest_distance_quantiles(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     nearest = stations.nearest_station_per_incident(*_with_stations(spark, folder))
     return estimates.approx_nearest_distance_quantiles(nearest)
 
 
-def approx_top_mocodes(spark: SparkSession, folder: str) -> DataFrame:
+def approx_top_mocodes(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return estimates.approx_top_mocodes(_curated(spark, folder))
 
 
-def sample_incidents_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def sample_incidents_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return estimates.sample_incidents_by_area(_curated(spark, folder))
 
 
-# Streams
+# Streams: one stream curates the arriving extract files into a stored table,
+# and each report follows that table.
 
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+def _stream_folder(spark: SparkSession, folder: str | IncidentTables, name: str) -> str:
+    """A new folder whose ``curated`` table the arriving extracts have filled."""
     base = new_table_path(spark, name)
-    return f"{base}/out", f"{base}/checkpoint"
+    t = open_tables(spark, folder)
+    # As a pattern, a path may be a single file; a stream's plain path must be a folder.
+    sources = [t.path(f"{{{name}}}") for name in EXTRACT_TABLES]
+    raw = streams.read_extract_streams(spark, sources)
+    streams.curate_stream_to(raw, f"{base}/curated", f"{base}/curated_checkpoint")
+    return base
 
 
-def _extract_glob(folder: str) -> str:
-    names = ",".join(EXTRACT_TABLES)
-    return f"{folder.rstrip('/')}/{{{names}}}.parquet"
-
-
-def stream_curate_incidents(spark: SparkSession, folder: str) -> DataFrame:
+def stream_curate_incidents(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     """Curate the extract files as a stream into a Parquet table; return it."""
-    out, checkpoint = _stream_paths(spark, "stream_curated")
-    streams.curate_stream_to(streams.read_extract_stream(spark, _extract_glob(folder)), out, checkpoint)
-    return spark.read.parquet(out)
+    return spark.read.parquet(f"{_stream_folder(spark, folder, 'stream_curated')}/curated")
 
 
 def _stream_counts(
-    spark: SparkSession, folder: str, name: str, build, keys: list[str], values: list[str]
+    spark: SparkSession, folder: str | IncidentTables, name: str, build, keys: list[str], values: list[str]
 ) -> DataFrame:
-    out, checkpoint = _stream_paths(spark, name)
-    curated = streams.curated_stream(streams.read_extract_stream(spark, _extract_glob(folder)))
-    streams.update_counts_to(build(curated), out, checkpoint)
-    return streams.latest_values(spark, out, keys, values)
+    base = _stream_folder(spark, folder, name)
+    curated = streams.follow_curated(spark, f"{base}/curated")
+    streams.update_counts_to(build(curated), f"{base}/out", f"{base}/checkpoint")
+    return streams.latest_values(spark, f"{base}/out", keys, values)
 
 
-def stream_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_counts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return _stream_counts(
         spark, folder, "stream_monthly", streams.monthly_counts, ["year", "month"], ["crime_total"]
     )
 
 
-def stream_street_day_parts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_street_day_parts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return _stream_counts(
         spark, folder, "stream_day_parts", streams.street_day_part_counts, ["day_part"], ["crime_total"]
     )
 
 
-def stream_area_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_area_daily_counts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return _stream_counts(
-        spark, folder, "stream_area_daily", streams.area_daily_counts, ["area", "day"], ["daily"]
+        spark, folder, "stream_area_daily", calendar.daily_counts_by_area, ["area", "day"], ["daily"]
     )
 
 
-def stream_nearest_station_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    out, checkpoint = _stream_paths(spark, "stream_nearest")
-    curated = streams.curated_stream(streams.read_extract_stream(spark, _extract_glob(folder)))
-    streams.nearest_candidates_to(curated, IncidentTables(spark, folder).stations(), out, checkpoint)
-    return streams.nearest_report_by_year(spark, out)
+def stream_area_daily_counts_rolling(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    """Daily counts per area kept by the stream, with the 28-day totals they give."""
+    return calendar.with_trailing_total(stream_area_daily_counts(spark, folder))
+
+
+def stream_nearest_station_by_year(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    base = _stream_folder(spark, folder, "stream_nearest")
+    curated = streams.follow_curated(spark, f"{base}/curated")
+    stations_table = open_tables(spark, folder).stations()
+    streams.nearest_candidates_to(curated, stations_table, f"{base}/out", f"{base}/checkpoint")
+    return streams.nearest_report_by_year(spark, f"{base}/out")

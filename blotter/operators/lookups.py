@@ -1,11 +1,28 @@
-"""Small lookup tables: code labels."""
+"""Lookups: code labels, and values by exact coordinates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotter.functions.codes import is_located
+
+# Ways into which rows with a withheld location are split for a join.
+WITHHELD_PARTS = 64
 
 
 def label_codes(df: DataFrame, labels: DataFrame, code: str) -> DataFrame:
     """Left-join a code -> label table; unknown codes keep a NULL label.
     ``labels`` must hold each code at most once. Spark picks the join by size."""
     return df.join(labels, code, "left")
+
+
+def join_on_point(rows: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on equal ``lat`` and ``lon``. Many rows share the withheld location
+    (0, 0), so those are dealt over ``WITHHELD_PARTS`` keys by their own values,
+    and the places at such points, normally none, are repeated for each key."""
+    withheld = ~is_located()
+    dealt = F.when(withheld, F.pmod(F.xxhash64(*rows.columns), F.lit(WITHHELD_PARTS))).otherwise(0)
+    every = F.when(withheld, F.sequence(F.lit(0), F.lit(WITHHELD_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    keyed = places.withColumn("_part", F.explode(every).cast("bigint"))
+    return rows.withColumn("_part", dealt).join(keyed, ["lat", "lon", "_part"], how).drop("_part")

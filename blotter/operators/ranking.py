@@ -26,10 +26,3 @@ def top_n_per_group(
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
-
-
-def first_per_group(
-    df: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Column]
-) -> DataFrame:
-    """The first row of each group by ``order``."""
-    return top_n_per_group(df, keys, order, 1, "_first").drop("_first")

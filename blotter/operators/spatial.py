@@ -1,25 +1,38 @@
 """Joins of points to sites by distance: nearest site, sites within a radius,
 every pair, and each point's assigned site.
 
-Sites (police stations) form a small table. It is size-checked, gathered into
-one array row and broadcast, so each task measures its own points against
-the site array. For the nearest site, the spherical distance to every site is
-computed first and only sites within ``PRUNE_FACTOR`` of the smallest one are
-measured on the ellipsoid; that pruning is exact (see
-:mod:`blotter.functions.geodesic`). Points are never shuffled.
+A small site table (police stations) is gathered into one array row and
+broadcast, so points are never shuffled. For the nearest site, the spherical
+distance to every site is computed first and only sites within
+``PRUNE_FACTOR`` of the smallest one are measured on the ellipsoid; that
+pruning is exact (see :mod:`blotter.functions.geodesic`).
+
+Larger site tables join by cells: space is cut into cubes, and a point meets
+the sites of its own cube and the touching ones. Cubes have no seams at the
+poles or the date line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.geodesic import PRUNE_FACTOR, geodesic_km, haversine_km, with_geodesic_km
+from blotter.functions.geodesic import (
+    MEAN_RADIUS_KM,
+    PRUNE_FACTOR,
+    geodesic_km,
+    haversine_km,
+    with_geodesic_km,
+)
 
-# Ceiling on broadcast sites; each point is compared with every site.
-MAX_SITES = 10_000
+# Most sites to broadcast as one array; larger tables join by cells.
+BROADCAST_SITES = 1_000
+# Cell edges in km of the search for nearest sites. A point goes on to the next
+# edge while a nearer site could lie beyond the touching cells; the last edge
+# exceeds the Earth's diameter, so every point ends there.
+CELL_EDGES_KM = (0.5, 2.0, 8.0, 64.0, 512.0, 4096.0, 16384.0)
 
 _SITES = "_sites"
 
@@ -29,16 +42,85 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _site_array(
-    sites: DataFrame, lat: str, lon: str, site_id: str, keep: Sequence[str], max_sites: int
-) -> DataFrame:
+def _is_small(sites: DataFrame) -> bool:
+    return len(sites.select(F.lit(1)).take(BROADCAST_SITES + 1)) <= BROADCAST_SITES
+
+
+def _site_array(sites: DataFrame, lat: str, lon: str, site_id: str, keep: Sequence[str]) -> DataFrame:
     fields = [F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.col(site_id).alias("id")]
     fields += [F.col(k) for k in keep if k not in (site_id,)]
-    if len(sites.select(site_id).take(max_sites + 1)) > max_sites:
-        raise ValueError(f"more than {max_sites} sites; they are broadcast as one row")
     return F.broadcast(sites.select(F.collect_list(F.struct(*fields)).alias(_SITES)))
 
 
+def on_earth(lat: str = "lat", lon: str = "lon") -> Column:
+    """Both coordinates are finite numbers and the latitude is within 90 degrees."""
+    finite = F.abs(F.col(lon)) < float("inf")
+    return F.coalesce((F.abs(F.col(lat)) <= 90) & finite, F.lit(False))
+
+
+def _cell(lat: str, lon: str, edge_km: float) -> list[Column]:
+    p, q = F.radians(F.col(lat)), F.radians(F.col(lon))
+    axes = (F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p))
+    return [F.floor(a * (MEAN_RADIUS_KM / edge_km)) for a in axes]
+
+
+def pairs_in_cells(
+    points: DataFrame,
+    sites: DataFrame,
+    edge_km: float,
+    *,
+    site_lat: str = "y",
+    site_lon: str = "x",
+    distance: str = "distance",
+) -> DataFrame:
+    """Pairs of points (``lat``, ``lon``) and sites in the same or touching cells
+    of ``edge_km``, with their distance: all pairs up to ``edge_km / PRUNE_FACTOR``
+    apart, and some farther ones. Column names of both sides must differ."""
+    steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    x, y, z = _cell("lat", "lon", edge_km)
+    near = points.where(on_earth()).select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"))
+    for axis in ("_x", "_y", "_z"):
+        near = near.withColumn("_step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("_step"))
+    x, y, z = _cell(site_lat, site_lon, edge_km)
+    cells = sites.where(on_earth(site_lat, site_lon)).select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"))
+    pairs = near.drop("_step").join(cells, ["_x", "_y", "_z"]).drop("_x", "_y", "_z")
+    return with_geodesic_km(pairs, "lat", "lon", site_lat, site_lon, out=distance)
+
+
+def closest_sites(
+    points: DataFrame,
+    sites: DataFrame,
+    *,
+    site_lat: str = "y",
+    site_lon: str = "x",
+    tolerance_km: float = 0.0,
+    distance: str = "distance",
+) -> DataFrame:
+    """For each of the distinct points (``lat``, ``lon``), the sites no more than
+    ``tolerance_km`` farther than its nearest one, for site tables of any size.
+
+    Cells start small and grow only for points that have no site near enough, so
+    dense areas never meet distant sites. Each pass is checkpointed.
+    """
+    per_point = Window.partitionBy("lat", "lon")
+    left, found = points.select("lat", "lon").where(on_earth()).distinct(), None
+    for edge in CELL_EDGES_KM:
+        pairs = pairs_in_cells(left, sites, edge, site_lat=site_lat, site_lon=site_lon, distance=distance)
+        reach = F.col("_least") + tolerance_km
+        certain = reach * PRUNE_FACTOR <= edge if edge < CELL_EDGES_KM[-1] else F.lit(True)
+        done = (
+            pairs.withColumn("_least", F.min(distance).over(per_point))
+            .where((F.col(distance) <= reach) & certain)
+            .drop("_least")
+            .checkpoint()
+        )
+        found = done if found is None else found.unionByName(done)
+        left = left.join(done.select("lat", "lon"), ["lat", "lon"], "left_anti").checkpoint()
+        if left.isEmpty():
+            break
+    return found
+
+
 def _out_fields(site_id: str, keep: Sequence[str]) -> list[str]:
     return [site_id] + [k for k in keep if k != site_id]
 
@@ -58,7 +140,6 @@ def nearest_site(
     site_id: str = "fid",
     keep: Sequence[str] = ("division",),
     distance: str = "distance",
-    max_sites: int = MAX_SITES,
 ) -> DataFrame:
     """Attach to every point its nearest site and the ellipsoidal distance.
 
@@ -66,7 +147,10 @@ def nearest_site(
     undefined (non-finite coordinates) keep NULL site columns. No rows are
     added or removed.
     """
-    arr = _site_array(sites, site_lat, site_lon, site_id, keep, max_sites)
+    fields = _out_fields(site_id, keep)
+    if not _is_small(sites):
+        return _nearest_of_many(points, sites, point_lat, point_lon, site_lat, site_lon, fields, distance)
+    arr = _site_array(sites, site_lat, site_lon, site_id, keep)
     plat, plon = F.col(point_lat), F.col(point_lon)
 
     spherical = F.transform(
@@ -77,32 +161,49 @@ def nearest_site(
     )
     close = _let(with_min, lambda v: F.filter(v.c, lambda c: c.h <= v.m * F.lit(PRUNE_FACTOR)))
     base = points.crossJoin(arr).select(*points.columns, close.alias("_close"))
-    cols = points.columns
-
-    # After exact pruning most points keep one candidate, which is then the
-    # nearest: only its distance is computed, with no shuffle.
-    one = base.where(F.coalesce(F.size("_close"), F.lit(0)) <= 1).select(*cols, F.get("_close", F.lit(0)).s.alias("_c"))
-    one = with_geodesic_km(one, point_lat, point_lon, "_c.lat", "_c.lon", out="_d")
-    one = one.select(
-        *cols,
-        F.when(
-            F.col("_d").isNotNull(),
-            F.struct(F.col("_d").alias("d"), F.col("_c.id").alias("id"), F.col("_c").alias("s")),
-        ).alias("_best"),
-    )
 
-    # Points near a bisector keep several candidates, measured on the row itself.
+    # After exact pruning most points keep one candidate, which is the nearest.
+    # Those near a bisector compare their few on the row itself.
     measured = F.transform(
         "_close",
         lambda c: F.struct(geodesic_km(plat, plon, c.s.lat, c.s.lon).alias("d"), c.s.id.alias("id"), c.s.alias("s")),
     )
-    several = base.where(F.size("_close") > 1).select(
-        *cols, F.array_min(F.filter(measured, lambda m: m.d.isNotNull())).alias("_best")
+    nearest = F.array_min(F.filter(measured, lambda m: m.d.isNotNull())).s
+    winner = F.when(F.size("_close") > 1, nearest).otherwise(F.get("_close", F.lit(0)).s)
+    one = base.select(*points.columns, winner.alias("_site"))
+    one = with_geodesic_km(one, point_lat, point_lon, "_site.lat", "_site.lon", out="_km")
+    defined = F.col("_km").isNotNull()
+    return one.select(
+        *points.columns,
+        *[F.when(defined, F.col("_site")["id" if f == site_id else f]).alias(f) for f in fields],
+        F.col("_km").alias(distance),
+    )
+
+
+def _nearest_of_many(
+    points: DataFrame,
+    sites: DataFrame,
+    point_lat: str,
+    point_lon: str,
+    site_lat: str,
+    site_lon: str,
+    fields: Sequence[str],
+    distance: str,
+) -> DataFrame:
+    """Nearest site by cells: found once per distinct point, then joined back."""
+    renamed = sites.select(
+        F.col(site_lat).alias("_slat"), F.col(site_lon).alias("_slon"), F.struct(*fields).alias("_site")
     )
-    return one.unionByName(several).select(
-        *cols,
-        *[_site_field("_best.s", f, site_id) for f in _out_fields(site_id, keep)],
-        F.col("_best.d").alias(distance),
+    places = points.select(F.col(point_lat).alias("lat"), F.col(point_lon).alias("lon"))
+    close = closest_sites(places, renamed, site_lat="_slat", site_lon="_slon", distance="_km")
+    best = close.groupBy(F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).agg(
+        F.min(F.struct("_km", "_site")).alias("_best")
+    )
+    same = (F.col(point_lat) == F.col("_lat")) & (F.col(point_lon) == F.col("_lon"))
+    return points.join(best, same, "left").select(
+        *points.columns,
+        *[F.col(f"_best._site.{f}").alias(f) for f in fields],
+        F.col("_best._km").alias(distance),
     )
 
 
@@ -119,23 +220,29 @@ def sites_within(
     keep: Sequence[str] = (),
     distance: str = "distance",
     within: str = "within",
-    max_sites: int = MAX_SITES,
 ) -> DataFrame:
     """(point, site) pairs that may lie within ``radius_km``, with their
     distance and a ``within`` flag that is true for pairs no farther apart
     than the radius.
 
     Only sites whose spherical distance is within ``PRUNE_FACTOR`` times the
-    radius are paired and measured, so every pair within the radius is
-    present. Count or aggregate on ``within`` rather than filtering on it: a
+    radius (or in touching cells) are paired and measured, so every pair within
+    the radius is present. Count or aggregate on ``within`` rather than filtering on it: a
     filter on a computed distance would be pushed into the distance steps.
     """
-    arr = _site_array(sites, site_lat, site_lon, site_id, keep, max_sites)
-    plat, plon = F.col(point_lat), F.col(point_lon)
-    reach = F.lit(radius_km * PRUNE_FACTOR)
-    close = F.filter(_SITES, lambda s: haversine_km(plat, plon, s.lat, s.lon) <= reach)
+    reach = radius_km * PRUNE_FACTOR
     fields = _out_fields(site_id, keep)
-    pairs = points.crossJoin(arr).select(*points.columns, F.explode(close).alias("_s"))
+    if _is_small(sites):
+        arr = _site_array(sites, site_lat, site_lon, site_id, keep)
+        plat, plon = F.col(point_lat), F.col(point_lon)
+        close = F.filter(_SITES, lambda s: haversine_km(plat, plon, s.lat, s.lon) <= reach)
+        pairs = points.crossJoin(arr).select(*points.columns, F.explode(close).alias("_s"))
+    else:
+        structs = F.struct(F.col(site_lat).alias("lat"), F.col(site_lon).alias("lon"), F.col(site_id).alias("id"), *keep)
+        places = points.select(F.struct("*").alias("_p"), F.col(point_lat).alias("lat"), F.col(point_lon).alias("lon"))
+        renamed = sites.select(F.col(site_lat).alias("_slat"), F.col(site_lon).alias("_slon"), structs.alias("_s"))
+        pairs = pairs_in_cells(places, renamed, reach, site_lat="_slat", site_lon="_slon", distance="_km")
+        pairs = pairs.select("_p.*", "_s")
     measured = with_geodesic_km(pairs, point_lat, point_lon, "_s.lat", "_s.lon", out=distance)
     return measured.select(
         *points.columns,

@@ -123,11 +123,15 @@ def daily_counts_by_area(curated: DataFrame) -> DataFrame:
     )
 
 
-def rolling_28_day_counts_by_area(curated: DataFrame, days: int = 28) -> DataFrame:
-    """Daily rows per area with the total of that day and the ``days - 1``
-    calendar days before it. The window runs over one row per area and day,
-    so its partitions are bounded by the calendar, not by the data volume."""
-    daily = daily_counts_by_area(curated)
+def rolling_28_day_counts_by_area(curated: DataFrame) -> DataFrame:
+    """Daily rows per area with the total of that day and the 27 before it."""
+    return with_trailing_total(daily_counts_by_area(curated))
+
+
+def with_trailing_total(daily: DataFrame, days: int = 28) -> DataFrame:
+    """Daily counts with the total of that day and the ``days - 1`` calendar
+    days before it. The window runs over one row per area and day, so its
+    partitions are bounded by the calendar, not by the data volume."""
     w = (
         Window.partitionBy("area")
         .orderBy(F.unix_date("day"))

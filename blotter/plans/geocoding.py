@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_located
+from blotter.operators.lookups import join_on_point
 from blotter.plans.sqltext import over_curated
 
 
 def incidents_with_zip(curated: DataFrame, geocodes: DataFrame) -> DataFrame:
     """One row per (curated row, geocode row) with equal coordinates."""
     rows = curated.select("dr_no", "lat", "lon", "vict_descent")
-    return rows.join(geocodes.select("lat", "lon", "zipcode"), ["lat", "lon"]).select(
+    return join_on_point(rows, geocodes.select("lat", "lon", "zipcode")).select(
         "dr_no", "lat", "lon", "vict_descent", "zipcode"
     )
 
@@ -48,7 +49,7 @@ def geocode_join_fanout(curated: DataFrame, geocodes: DataFrame) -> DataFrame:
     )
     per_point = geocodes.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("geo_rows"))
     return (
-        per_number.join(per_point, ["lat", "lon"])
+        join_on_point(per_number, per_point)
         .groupBy("dr_no")
         .agg(F.sum(F.col("rows") * F.col("geo_rows")).alias("matches"))
         .where(F.col("matches") >= 2)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import money_amount
-from blotter.operators.lookups import label_codes
+from blotter.operators.lookups import join_on_point, label_codes
 from blotter.plans.sqltext import over_curated
 
 
@@ -128,7 +128,7 @@ def descent_by_income_extremes_once(
     a number count once each."""
     zips = income_extreme_zips(geocodes, incomes, k).select(F.col("zip").alias("zipcode")).distinct()
     points = geocodes.join(F.broadcast(zips), "zipcode").select("lat", "lon").distinct()
-    matched = _descents(curated, None).join(points, ["lat", "lon"], "left_semi")
+    matched = join_on_point(_descents(curated, None), points, "left_semi")
     counts = matched.groupBy("vict_descent").agg(
         (F.count_distinct("dr_no") + F.count(F.when(F.col("dr_no").isNull(), 1))).alias("crimes")
     )

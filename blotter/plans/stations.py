@@ -1,7 +1,7 @@
 """Distances from incidents to police stations.
 
-Stations are a small, size-checked lookup broadcast to every task; incidents
-are never shuffled to measure them. Reports that only need counts first
+Stations are a small lookup, so incidents are not shuffled to find their nearest
+one (see :mod:`blotter.operators.spatial`). Reports that only need counts first
 collapse incidents to one row per block point (and area), so the geodesic
 work and the shuffle scale with distinct points, not with report rows.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import area_number, is_firearm, is_located
+from blotter.functions.geodesic import with_geodesic_km
 from blotter.operators.ranking import top_n_per_group
 from blotter.operators.spatial import all_site_pairs, assigned_site, nearest_site, sites_within
 
@@ -146,23 +147,24 @@ def station_catchment_comparison(curated: DataFrame, stations: DataFrame) -> Dat
     """Per station: rows assigned to it by area against rows for which it is
     nearest, each with its unrounded mean distance (NULL for an empty set).
 
-    Both measures come from one table of located rows counted per (area,
-    point): each block adds an 'assigned' row for its area's station and a
-    'nearest' row for its nearest station. A zero row per station keeps
-    stations with no incidents, so one aggregation yields the report.
+    Located rows are counted per (area, point) once. Each block then yields one
+    row for every station of its area and one for its nearest station.
     """
-    blocks = _blocks(curated)
-    assigned = assigned_site(blocks, stations, F.col("area"), "prec", keep=("fid",)).select(
-        "fid", "c", "distance", F.lit(True).alias("is_assigned")
+    of_area = stations.groupBy(F.col("prec").alias("area")).agg(
+        F.collect_list(F.struct("fid", F.col("y").alias("lat"), F.col("x").alias("lon"))).alias("own")
     )
-    nearest = nearest_site(blocks, stations, keep=()).select(
-        "fid", "c", "distance", F.lit(False).alias("is_assigned")
+    near = nearest_site(_blocks(curated), stations, keep=("y", "x")).where(F.col("fid").isNotNull())
+    nearest = F.struct("fid", F.col("y").alias("slat"), F.col("x").alias("slon"), F.lit(False).alias("is_assigned"))
+    own = F.transform(
+        F.coalesce("own", F.array()),
+        lambda s: F.struct(
+            s.fid.alias("fid"), s.lat.alias("slat"), s.lon.alias("slon"), F.lit(True).alias("is_assigned")
+        ),
     )
-    zeros = stations.select(
-        "fid", F.lit(0).cast("bigint").alias("c"), F.lit(None).cast("double").alias("distance"),
-        F.lit(None).cast("boolean").alias("is_assigned"),
+    both = near.join(of_area, "area", "left").select(
+        "lat", "lon", "c", F.inline(F.concat(own, F.array(nearest)))
     )
-    rows = zeros.unionByName(assigned).unionByName(nearest.where(F.col("fid").isNotNull()))
+    rows = with_geodesic_km(both, "lat", "lon", "slat", "slon")
 
     def part(flag: bool, name_n: str, name_mean: str) -> list:
         mine = F.col("is_assigned") == flag
@@ -179,11 +181,11 @@ def station_catchment_comparison(curated: DataFrame, stations: DataFrame) -> Dat
         *part(True, "assigned_incidents", "assigned_mean_km"),
         *part(False, "nearest_incidents", "nearest_mean_km"),
     )
-    return totals.join(F.broadcast(stations.select("fid", "division")), "fid").select(
+    return stations.select("fid", "division").join(totals, "fid", "left").select(
         "fid",
         "division",
-        F.col("assigned_incidents").cast("bigint").alias("assigned_incidents"),
-        F.col("nearest_incidents").cast("bigint").alias("nearest_incidents"),
+        F.coalesce("assigned_incidents", F.lit(0)).cast("bigint").alias("assigned_incidents"),
+        F.coalesce("nearest_incidents", F.lit(0)).cast("bigint").alias("nearest_incidents"),
         "assigned_mean_km",
         "nearest_mean_km",
     )

@@ -90,27 +90,3 @@ DESCENT_LABEL_SCHEMA = T.StructType(
         T.StructField("victim_descent", _S),
     ]
 )
-
-# Victim descent codes and their published labels ('Asian Indiana' is spelled
-# as published). Used when no label table is supplied.
-DESCENT_LABELS = (
-    ("A", "Other Asian"),
-    ("B", "Black"),
-    ("C", "Chinese"),
-    ("D", "Cambodian"),
-    ("F", "Filipino"),
-    ("G", "Guamanian"),
-    ("H", "Hispanic/Latin/Mexican"),
-    ("I", "American Indian/Alaskan Native"),
-    ("J", "Japanese"),
-    ("K", "Korean"),
-    ("L", "Laotian"),
-    ("O", "Other"),
-    ("P", "Pacific Islander"),
-    ("S", "Samoan"),
-    ("U", "Hawaiian"),
-    ("V", "Vietnamese"),
-    ("W", "White"),
-    ("X", "Unknown"),
-    ("Z", "Asian Indiana"),
-)

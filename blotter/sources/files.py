@@ -15,21 +15,32 @@ from pyspark.sql import types as T
 TEXT_SEPARATOR = "++"
 
 
+# Quotes inside a value are doubled, spaces around values are kept, and empty
+# text is written as an empty field, like NULL.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, **options: str
 ) -> DataFrame:
-    """Headered CSV with a declared schema; columns bind by position and
-    unreadable values become NULL. Options (such as ``escape='"'``) pass through."""
-    opts = {"header": "true", **options}
+    """Headered CSV with a declared schema; columns bind by position, empty
+    fields and unreadable values are NULL. Values may hold line breaks, so Spark
+    reads each file in one task: publish large tables as many files, or pass
+    ``multiLine="false"`` where no value holds a line break."""
+    opts = {**CSV_OPTIONS, "multiLine": "true", **options}
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, **options: str) -> None:
-    """Write headered CSV to a new folder; ``single_file`` gathers one part file,
-    which funnels every row through one task, so use it only for small tables."""
-    opts = {"header": "true", **options}
-    out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").options(**opts).csv(path)
+def write_csv(df: DataFrame, path: str, **options: str) -> None:
+    """Write headered CSV to a new folder; fails if it exists."""
+    opts = {**CSV_OPTIONS, "emptyValue": "", **options}
+    df.write.mode("errorifexists").options(**opts).csv(path)
 
 
 def _field_text(c: Column) -> Column:

@@ -2,7 +2,8 @@
 
 Each table is stored as ``<folder>/<name>.<format>`` (Parquet by default, or
 CSV with a header). Columns bind by position to the declared schemas, so a
-file whose header spells names differently still reads correctly.
+file whose header spells names differently still reads correctly. The curated
+incidents come from both extracts, or from a curated table stored earlier.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter import schemas
+from blotter.sources.files import read_csv
 
 # Table names of the dataset.
 EXTRACT_TABLES = ("crime_2010_2019", "crime_2020_on")
@@ -51,18 +53,22 @@ def read_table(
 ) -> DataFrame:
     """Read a table with a declared schema, binding columns by position."""
     if fmt == "csv":
-        opts = {"header": "true", **options}
-        return spark.read.options(**opts).schema(schema).csv(path)
+        return read_csv(spark, path, schema, **options)
     return bind_by_position(spark.read.format(fmt).options(**options).load(path), schema)
 
 
 @dataclass(frozen=True)
 class IncidentTables:
-    """Lazy access to the tables of one dataset folder."""
+    """Lazy access to the tables of one dataset folder.
+
+    ``stored`` is the path of a curated table written earlier; where it is
+    given, the extracts are not curated again.
+    """
 
     spark: SparkSession
     folder: str
     fmt: str = "parquet"
+    stored: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.{self.fmt}"
@@ -77,13 +83,12 @@ class IncidentTables:
     def extracts(self) -> list[DataFrame]:
         return [self.extract(name) for name in EXTRACT_TABLES]
 
-    def extract_paths(self) -> list[str]:
-        return [self.path(name) for name in EXTRACT_TABLES]
-
     def curated(self) -> DataFrame:
-        """The curated incident table over both extracts (lazy)."""
-        from blotter.operators.curation import curate
+        """The curated incident table (lazy)."""
+        from blotter.operators.curation import curate, read_stored
 
+        if self.stored is not None:
+            return read_stored(self.spark, self.stored)
         return curate(*self.extracts())
 
     def geocodes(self) -> DataFrame:
@@ -97,3 +102,8 @@ class IncidentTables:
 
     def descent_labels(self) -> DataFrame:
         return self.read(DESCENT_LABEL_TABLE, schemas.DESCENT_LABEL_SCHEMA)
+
+
+def open_tables(spark: SparkSession, source: str | IncidentTables) -> IncidentTables:
+    """The tables of a dataset folder; tables already opened pass through."""
+    return source if isinstance(source, IncidentTables) else IncidentTables(spark, source)

@@ -1,16 +1,15 @@
 """Incident extracts as a stream: curation and reports kept current.
 
-Extract files are read by Spark's file stream source and parsed exactly as in
-batch curation. Rows are de-duplicated on all curated columns by the
-streaming de-duplication operator, whose state lives in the query's
-checkpoint, so a row arriving again in a later batch, or after a restart,
-adds nothing. That state holds every distinct row seen; on a cluster use the
-RocksDB state store provider.
+One stream reads the arriving extract files, parses them exactly as in batch
+curation and removes repeats on all curated columns. Its state lives in the
+query's checkpoint, so a row arriving again in a later batch, or after a
+restart, adds nothing. That state holds every distinct row seen; on a cluster
+use the RocksDB state store provider. The curated table goes to a Parquet file
+sink, whose commit log makes each batch's files visible exactly once.
 
-Outputs:
+Reports follow that table as streams of their own, without a second copy of
+the rows in state:
 
-* the curated table goes to a Parquet file sink, whose commit log makes each
-  batch's files visible exactly once;
 * running counts use update-mode aggregation; each batch's changed groups are
   appended with their batch id, and readers take each group's latest value,
   so a batch replayed after a failure writes identical rows and changes
@@ -22,6 +21,7 @@ Outputs:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter import schemas
 from blotter.functions.clock import day_part
-from blotter.functions.codes import area_number
 from blotter.operators.curation import parse_extract
 from blotter.plans import stations as station_plans
 from blotter.plans.dayparts import STREET
@@ -38,18 +37,19 @@ from blotter.sources.tables import bind_by_position
 BATCH_ID = "batch_id"
 
 
-def read_extract_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int = 1
+def read_extract_streams(
+    spark: SparkSession, sources: Sequence[str], max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw extract rows from Parquet files matching ``source`` (a path or
-    glob), bound by position to the declared extract schema."""
-    file_schema = spark.read.parquet(source).schema
-    stream = (
-        spark.readStream.schema(file_schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
-    return bind_by_position(stream, schemas.RAW_EXTRACT_SCHEMA)
+    """Raw extract rows arriving as Parquet files under ``sources`` (paths or
+    globs, one per extract). Each extract binds by position to the declared
+    schema, so their column names may differ. A batch takes all files that have
+    arrived unless ``max_files_per_trigger`` limits them."""
+    limit = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
+    extracts = []
+    for source in sources:
+        stream = spark.readStream.schema(spark.read.parquet(source).schema).options(**limit)
+        extracts.append(bind_by_position(stream.parquet(source), schemas.RAW_EXTRACT_SCHEMA))
+    return reduce(DataFrame.unionByName, extracts)
 
 
 def curated_stream(raw: DataFrame) -> DataFrame:
@@ -57,6 +57,11 @@ def curated_stream(raw: DataFrame) -> DataFrame:
     return parse_extract(raw).dropDuplicates(list(schemas.CURATED_COLUMNS))
 
 
+def follow_curated(spark: SparkSession, curated: str) -> DataFrame:
+    """Rows of the curated table at ``curated`` as the curating stream adds them."""
+    return spark.readStream.schema(schemas.CURATED_SCHEMA).parquet(curated)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with the available-now trigger; re-raise its failure."""
     query.awaitTermination()
@@ -122,16 +127,6 @@ def street_day_part_counts(curated: DataFrame) -> DataFrame:
     )
 
 
-def area_daily_counts(curated: DataFrame) -> DataFrame:
-    """Distinct rows per integer area and report day; late rows update their day."""
-    rows = curated.where(F.col("date_rptd").isNotNull()).withColumn("area", area_number("area"))
-    return (
-        rows.where(F.col("area").isNotNull())
-        .groupBy("area", F.col("date_rptd").alias("day"))
-        .agg(F.count(F.lit(1)).alias("daily"))
-    )
-
-
 def nearest_candidates_to(
     curated: DataFrame, stations: DataFrame, out: str, checkpoint: str
 ) -> None:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from blotter import jobs
+from blotter.operators import spatial
 from blotter.sources.tables import IncidentTables
 from tests.geodesy import vincenty_km
 
@@ -101,8 +103,45 @@ def test_near_stations_and_catchment(spark, sf0001, tables):
     nearest = _brute_nearest(located, st)
     counts = nearest.groupby("fid").size().reindex(st.fid, fill_value=0)
     assert (cat.nearest_incidents.values == counts.values).all()
-    assigned = located.assign(prec=_area_int(located.area)).merge(st, on="prec").groupby("fid").size()
-    assert (cat.assigned_incidents.values == assigned.reindex(st.fid, fill_value=0).values).all()
+    own = located.assign(prec=_area_int(located.area)).merge(st, on="prec")
+    own["distance"] = vincenty_km(own.lat, own.lon, own.y, own.x)
+    assert (cat.assigned_incidents.values == own.groupby("fid").size().reindex(st.fid, fill_value=0).values).all()
+    for name, rows in (("nearest_mean_km", nearest), ("assigned_mean_km", own)):
+        want = rows.groupby("fid").distance.mean().reindex(st.fid)
+        assert np.allclose(cat[name].values.astype(float), want.values, atol=1e-9, equal_nan=True)
+
+
+def test_divisions_match_brute_force(spark, sf0001, tables):
+    located, st = tables
+    fire = located[located.weapon_used_cd.fillna("").str.startswith("1") & located.date_rptd.notna()].copy()
+    own = fire.assign(prec=_area_int(fire.area)).merge(st, on="prec")
+    own["distance"] = vincenty_km(own.lat, own.lon, own.y, own.x)
+    fire["year"] = pd.to_datetime(fire.date_rptd).dt.year
+    near = _brute_nearest(fire, st)
+    near["key"] = near.dr_no.fillna("\0")
+    near = near.sort_values(["key", "distance", "fid", "year"]).drop_duplicates("key")
+    for rows, report in ((own, jobs.assigned_station_by_division), (near, jobs.nearest_station_by_division)):
+        want = rows.groupby("division").agg(distance=("distance", "mean"), n=("dr_no", "count"))
+        got = report(spark, sf0001).toPandas().set_index("division").loc[want.index]
+        assert np.allclose(got.distance, np.floor(want.distance * 1000 + 0.5) / 1000, atol=1e-9)
+        assert (got.crime_total == want.n).all()
+
+
+def test_nearest_site_with_any_number_of_sites(spark, monkeypatch):
+    """Cells give the same sites as comparing all, also for far and unusable points."""
+    rng = np.random.default_rng(5)
+    places = pd.DataFrame({"fid": range(300), "y": rng.uniform(33.9, 34.1, 300), "x": rng.uniform(-118.3, -118, 300)})
+    places["division"] = "d" + places.fid.astype(str)
+    sites = spark.createDataFrame(places)
+    rows = [(float(a), float(b)) for a, b in zip(rng.uniform(33.8, 34.2, 50), rng.uniform(-118.4, -117.9, 50))]
+    rows += [(-34.0, 62.0), (34.0, -118.1), (34.0, -118.1), (None, 1.0), (float("nan"), 1.0), (91.0, 1.0)]
+    points = spark.createDataFrame(rows, "lat double, lon double")
+    few = sorted(map(str, spatial.nearest_site(points, sites).select("lat", "lon", "fid", F.round("distance", 9)).collect()))
+    monkeypatch.setattr(spatial, "BROADCAST_SITES", 0)
+    many = sorted(map(str, spatial.nearest_site(points, sites).select("lat", "lon", "fid", F.round("distance", 9)).collect()))
+    assert few == many and len(many) == len(rows)
+    none = spatial.nearest_site(points, sites.limit(0)).collect()
+    assert len(none) == len(rows) and all(r.fid is None for r in none)
 
 
 def test_assignment_mismatch(spark, sf0001, tables):
