@@ -22,7 +22,8 @@ def join_on_point(rows: DataFrame, places: DataFrame, how: str = "inner") -> Dat
     (0, 0), so those are dealt over ``WITHHELD_PARTS`` keys by their own values,
     and the places at such points, normally none, are repeated for each key."""
     withheld = ~is_located()
-    dealt = F.when(withheld, F.pmod(F.xxhash64(*rows.columns), F.lit(WITHHELD_PARTS))).otherwise(0)
-    every = F.when(withheld, F.sequence(F.lit(0), F.lit(WITHHELD_PARTS - 1))).otherwise(F.array(F.lit(0)))
-    keyed = places.withColumn("_part", F.explode(every).cast("bigint"))
+    dealt = F.when(withheld, F.pmod(F.xxhash64(*rows.columns), F.lit(WITHHELD_PARTS)).cast("int")).otherwise(0)
+    every = F.when(withheld, F.sequence(F.lit(0), F.lit(WITHHELD_PARTS - 1)))
+    every = every.otherwise(F.array(F.lit(0)))
+    keyed = places.withColumn("_part", F.explode(every))
     return rows.withColumn("_part", dealt).join(keyed, ["lat", "lon", "_part"], how).drop("_part")

@@ -20,6 +20,7 @@ from blotter.functions import (
     split_codes,
 )
 from blotter.functions.geodesic import with_geodesic_km
+from blotter.operators.lookups import join_on_point
 
 # Known distances in km on WGS-84 (coincident, city scale, equator,
 # meridian, across the antimeridian, to the pole).
@@ -109,3 +110,18 @@ def test_geodesic_symmetric_and_filterable(spark):
     assert math.isclose(there, back, rel_tol=1e-12)
     # A filter on the distance must plan quickly and keep the row.
     assert with_geodesic_km(df, "a", "b", "c", "d", "g").where(F.col("g") > 1).count() == 1
+
+
+def test_join_on_point_keeps_withheld_matches(spark):
+    rows = spark.createDataFrame(
+        [(i, lat, lon) for i in range(9) for lat, lon in ((0.0, 0.0), (34.0, 0.0), (34.0, -118.0), (None, 1.0))],
+        "id int, lat double, lon double",
+    )
+    places = spark.createDataFrame(
+        [(0.0, 0.0, "a"), (0.0, 0.0, "b"), (34.0, -118.0, "c"), (None, 1.0, "d")], "lat double, lon double, zip string"
+    )
+    plain = rows.join(places, ["lat", "lon"])
+    got = join_on_point(rows, places)
+    assert got.columns == plain.columns
+    assert sorted(got.collect()) == sorted(plain.collect()) and got.count() == 27
+    assert join_on_point(rows, places, "left_semi").count() == 18
