@@ -11,12 +11,18 @@ checkpoint folder to a new path per call.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter import schemas
 from blotter.operators.curation import refresh_curated, write_curated
 from blotter.plans import (
     calendar,
     codes,
+    codetables,
     dayparts,
     estimates,
     geocoding,
@@ -25,7 +31,12 @@ from blotter.plans import (
     stations,
 )
 from blotter.session import new_table_path
-from blotter.sources.files import read_delimited_text, write_delimited_text
+from blotter.sources.files import (
+    read_csv,
+    read_delimited_text,
+    write_csv,
+    write_delimited_text,
+)
 from blotter.sources.tables import EXTRACT_TABLES, IncidentTables, open_tables
 from blotter.streaming import incidents as streams
 
@@ -44,6 +55,14 @@ def curate_incidents(spark: SparkSession, folder: str | IncidentTables) -> DataF
     return spark.read.parquet(path)
 
 
+def curate_csv_extracts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    """Curate extracts published as CSV, store the table as CSV and return it."""
+    source = folder if isinstance(folder, IncidentTables) else IncidentTables(spark, folder, fmt="csv")
+    path = new_table_path(spark, "curated_csv")
+    write_csv(source.curated(), path)
+    return read_csv(spark, path, schemas.CURATED_SCHEMA)
+
+
 def busiest_months(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.busiest_months(_curated(spark, folder))
 
@@ -364,6 +383,57 @@ def sample_incidents_by_area(spark: SparkSession, folder: str | IncidentTables)
     return estimates.sample_incidents_by_area(_curated(spark, folder))
 
 
+# Several outputs from one stored curated table
+
+
+def _curated_once(spark: SparkSession, folder: str | IncidentTables) -> IncidentTables:
+    """The tables with their curated incidents stored, so that several outputs
+    read them instead of curating again."""
+    t = open_tables(spark, folder)
+    if t.stored is not None:
+        return t
+    path = new_table_path(spark, "curated_incidents")
+    write_curated(t.curated(), path)
+    return replace(t, stored=path)
+
+
+def incident_code_tables(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    """Store the code tables, and the incidents without their descriptions;
+    returns the code tables."""
+    base = new_table_path(spark, "code_tables")
+    stored = _curated_once(spark, folder).curated()
+    codetables.without_descriptions(stored).write.parquet(f"{base}/incidents")
+    codetables.incident_code_tables(stored).write.partitionBy("code_type").parquet(f"{base}/codes")
+    columns = ["code_type", "code", "description", "incidents", "descriptions"]
+    return spark.read.parquet(f"{base}/codes").select(*columns)
+
+
+def incident_report_run(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    """Curate once, store the table, and produce the headline reports from it as
+    one table: the report's name, its year, month or label, count and distance."""
+    t = _curated_once(spark, folder)
+    reports = {
+        "busiest_months": busiest_months(spark, t),
+        "street_day_parts": street_day_parts(spark, t).withColumnRenamed("day_part", "label"),
+        "descent_by_income_extremes": descent_by_income_extremes(spark, t).select(
+            F.col("vict_descent").alias("label"), F.col("crimes").alias("crime_total")
+        ),
+        "assigned_station_by_year": assigned_station_by_year(spark, t),
+        "assigned_station_by_division": assigned_station_by_division(spark, t).withColumnRenamed("division", "label"),
+        "nearest_station_by_year": nearest_station_by_year(spark, t),
+        "nearest_station_by_division": nearest_station_by_division(spark, t).withColumnRenamed("division", "label"),
+    }
+    fields = {"year": "int", "month": "int", "label": "string", "crime_total": "bigint", "distance": "double"}
+    rows = [
+        df.select(
+            F.lit(name).alias("report"),
+            *[(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in fields.items()],
+        )
+        for name, df in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 # Streams: one stream curates the arriving extract files into a stored table,
 # and each report follows that table.
 
