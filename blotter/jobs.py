@@ -27,10 +27,11 @@ from blotter.plans import (
     estimates,
     geocoding,
     income,
+    neighbourhoods,
     quality,
     stations,
 )
-from blotter.session import new_table_path
+from blotter.session import new_table_path, shared_folder
 from blotter.sources.files import (
     read_csv,
     read_delimited_text,
@@ -307,6 +308,17 @@ def ungeocoded_points(spark: SparkSession, folder: str | IncidentTables) -> Data
     return geocoding.ungeocoded_points(t.curated(), t.geocodes())
 
 
+def geocode_every_point(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    t = open_tables(spark, folder)
+    shared_folder(spark)  # the search for neighbours writes checkpoints
+    return neighbourhoods.geocode_every_point(t.curated(), t.geocodes())
+
+
+def near_repeat_burglaries(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    shared_folder(spark)  # counts are kept as checkpoints
+    return neighbourhoods.near_repeat_burglaries(_curated(spark, folder))
+
+
 # Police stations
 
 
@@ -343,6 +355,10 @@ def nearest_station_by_division(spark: SparkSession, folder: str | IncidentTable
     return stations.nearest_station_by_division(*_with_stations(spark, folder))
 
 
+def best_station_per_district(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    return neighbourhoods.best_station_per_district(*_with_stations(spark, folder))
+
+
 def incidents_near_stations(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.incidents_near_stations(*_with_stations(spark, folder))
 
