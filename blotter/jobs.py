@@ -319,6 +319,10 @@ def near_repeat_burglaries(spark: SparkSession, folder: str | IncidentTables) ->
     return neighbourhoods.near_repeat_burglaries(_curated(spark, folder))
 
 
+def firearm_hotspots(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    return neighbourhoods.firearm_hotspots(_curated(spark, folder))
+
+
 # Police stations
 
 

@@ -1,5 +1,6 @@
 """Reports on what lies near each incident point: the ZIP code of the nearest
-geocoded point, the closest station of a district, and repeat burglaries.
+geocoded point, the closest station of a district, repeat burglaries and
+firearm hotspots.
 
 Incidents are first counted per point, so distances are measured once per
 distinct point however many reports it has.
@@ -10,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.codes import area_number, is_located
+from blotter.functions.codes import area_number, is_firearm, is_located
+from blotter.operators.components import components
 from blotter.operators.spatial import PRUNE_FACTOR, all_site_pairs, closest_sites, on_earth, pairs_in_cells
+from blotter.session import stored
 
 # Distances closer than this (in km) tie.
 TIE_KM = 0.000001
@@ -21,6 +24,10 @@ BURGLARY_CODE = "310"
 NEAR_METRES = (0, 100, 200)
 NEAR_DAYS = (7, 14, 21, 28)
 
+HOTSPOT_KM = 0.25
+# A dense block has at least so many incidents around it, and one in so many of all.
+HOTSPOT_INCIDENTS, HOTSPOT_SHARE = 5, 1000
+
 
 def _located(curated: DataFrame) -> DataFrame:
     return curated.where(is_located() & on_earth())
@@ -121,3 +128,27 @@ def near_repeat_burglaries(curated: DataFrame) -> DataFrame:
     expected = F.coalesce(F.col("near_pairs").cast("double") * F.col("soon_pairs") / F.nullif("all_pairs", F.lit(0.0)), F.lit(0.0))
     out = out.select("max_m", "max_days", F.coalesce("pairs", none).alias("pairs"), expected.alias("expected"))
     return out.withColumn("ratio", F.when(F.col("expected") > 0, F.col("pairs") / F.col("expected"))).orderBy("max_m", "max_days")
+
+
+def firearm_hotspots(curated: DataFrame) -> DataFrame:
+    """Groups of neighbouring blocks where firearm incidents concentrate.
+
+    A block is dense when enough report numbers lie within 250 m of it. Dense
+    blocks that close to each other share a hotspot, through chains of any
+    length. Returns each hotspot's heaviest block (ties to the lower latitude,
+    then longitude), its number of blocks and their incidents.
+    """
+    rows = _located(curated).where(is_firearm() & F.col("dr_no").isNotNull())
+    blocks = stored(rows.groupBy("lat", "lon").agg(F.count_distinct("dr_no").alias("n")), "firearm-blocks")
+    others = blocks.select(F.col("lat").alias("y"), F.col("lon").alias("x"), F.col("n").alias("m"))
+    near = pairs_in_cells(blocks, others, HOTSPOT_KM * PRUNE_FACTOR, site_lat="y", site_lon="x").where(F.col("distance") <= HOTSPOT_KM)
+    near = stored(near.select(F.struct("lat", "lon").alias("a"), F.struct(F.col("y").alias("lat"), F.col("x").alias("lon")).alias("b"), "n", "m"), "firearm-neighbours")
+
+    total = blocks.agg(F.sum("n").alias("total"))
+    around = near.groupBy("a").agg(F.sum("m").alias("around"), F.first("n").alias("n")).crossJoin(F.broadcast(total))
+    dense = around.where((F.col("around") >= HOTSPOT_INCIDENTS) & (F.col("around") * HOTSPOT_SHARE >= F.col("total"))).select("a", "n")
+    links = near.select("a", "b").join(dense.select("a"), "a").join(dense.select(F.col("a").alias("b")), "b")
+    grouped = dense.join(components(links).withColumnRenamed("id", "a"), "a", "left")
+    heaviest = F.min(F.struct(-F.col("n"), "a")).alias("top")
+    spots = grouped.groupBy(F.coalesce("component_id", "a")).agg(heaviest, F.count("*").alias("blocks"), F.sum("n").alias("incidents"))
+    return spots.select("top.a.lat", "top.a.lon", "blocks", "incidents")

@@ -82,3 +82,25 @@ def test_near_repeats_equal_all_pairs(spark):
 def test_near_repeats_without_burglaries(spark):
     got = neighbourhoods.near_repeat_burglaries(_burglaries(spark, [("1", "510", "2020-01-01", 34.0, -118.2)])).collect()
     assert len(got) == 12 and {(r.pairs, r.expected, r.ratio) for r in got} == {(0, 0.0, None)}
+
+
+def test_firearm_hotspots_equal_a_search_over_all_blocks(spark):
+    draw = np.random.default_rng(8)
+    rows = pd.DataFrame({"dr_no": draw.integers(0, 240, 260).astype(str), "weapon_used_cd": "101"})  # made-up incidents
+    rows["lat"], rows["lon"] = 34 + draw.integers(0, 60, 260) * 0.0005, -118.2 + draw.integers(0, 60, 260) * 0.0006
+    odd = pd.DataFrame({"dr_no": [None, "x", "y"], "weapon_used_cd": ["101", "200", None], "lat": 34.01, "lon": -118.19})
+    got = neighbourhoods.firearm_hotspots(spark.createDataFrame(pd.concat([rows, odd]))).toPandas()
+    blocks = rows.groupby(["lat", "lon"]).dr_no.nunique().reset_index(name="n")
+    near = _all_km(blocks, blocks.lat, blocks.lon) <= 0.25
+    around = near @ blocks.n.values
+    dense = (around >= 5) & (around >= 0.001 * blocks.n.sum())
+    want, left = [], set(np.flatnonzero(dense))
+    while left:
+        group = open_blocks = {left.pop()}
+        while open_blocks:
+            open_blocks = {j for i in open_blocks for j in np.flatnonzero(near[i] & dense)} - group
+            group = group | open_blocks
+        left -= group
+        own = blocks.loc[sorted(group)].sort_values(["n", "lat", "lon"], ascending=[False, True, True])
+        want.append((own.lat.iloc[0], own.lon.iloc[0], len(own), own.n.sum()))
+    assert sorted(got.itertuples(index=False, name=None)) == sorted(want) and len(want) > 2
