@@ -14,7 +14,7 @@ def made_up_vectors(n=3000, size=32):
     return base.astype(np.float32), rng.integers(0, 2, n)
 
 
-def check(spark, vectors, labels):
+def check(spark, vectors, labels, least_recall=0.98):
     rows = [(i, v.tolist(), int(y), 1) for i, (v, y) in enumerate(zip(vectors, labels))]
     docs = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, n int").repartition(4)
     found = {r.vec_id: r for r in vector_duplicates(docs).collect()}
@@ -22,7 +22,7 @@ def check(spark, vectors, labels):
     linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels[None])
     np.fill_diagonal(linked, False)
     got = np.array([found[i].n_links for i in range(len(rows))])
-    assert (got <= linked.sum(1)).all() and got.sum() >= 0.98 * linked.sum()
+    assert (got <= linked.sum(1)).all() and got.sum() >= least_recall * linked.sum(), got.sum() / linked.sum()
     assert all(found[i].kept == (found[i].component_id == i) and found[i].component_id <= i for i in found)
 
 
@@ -35,6 +35,17 @@ def test_recall_with_fitted_cells(spark, monkeypatch):
     check(spark, *made_up_vectors())
 
 
+def large_group(n=5000, size=64):
+    """Unequal vectors around one direction; nearly all of their pairs link."""
+    rng = np.random.default_rng(7)
+    return (rng.standard_normal(size) + 0.09 * rng.standard_normal((n, size))).astype(np.float32), np.zeros(n, int)
+
+
+def test_every_link_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 1500)
+    check(spark, *large_group(), least_recall=1)
+
+
 def test_odd_vectors(spark):
     schema = "vec_id long, embedding array<float>, label int"
     assert vector_duplicates(spark.createDataFrame([], schema)).count() == 0
