@@ -1,10 +1,11 @@
 """License notices in texts, by MinHash bands over overlapping windows.
 
 A notice is a set of two-word shingles. Windows of 12 shingles, a new one every
-4, have one band for each of 20 minimum hashes; sharing one with a template
-retrieves it. A window that holds a third of what it and the template have
-together does so with a probability above 0.999. The match is then confirmed:
-most of the template's shingles must stand close together in the text.
+4, have one band for each of 20 minimum hashes, taken over the shingles that
+occur in any template; sharing one with a template retrieves it. A window that
+holds a third of what it and the template have together does so with a
+probability above 0.999. The match is then confirmed: most of the template's
+shingles must stand together in the text, in a stretch of the template's length.
 
 All steps are Spark's own expressions.
 """
@@ -16,21 +17,78 @@ from pyspark.sql import functions as F
 
 from blotter.session import stored
 
-# The sentence by which each license is usually declared.
+
+
+def _gnu(name: str, version: str, short: str) -> str:
+    """Title, file header and usual declarations of a GNU license."""
+    major = version.removesuffix(".0")
+    return f"""{name} version {major}
+        {name} v{major}
+        {name} as published ... version {major} of
+        version {major} of the {name}
+        under the {short} v{major}
+        under the {short}v{major}
+        under the {short}-{version}
+        under the {short} version {major}
+        SPDX-License-Identifier: {short}-{version}"""
+
+
+def _creative_commons(short: str, name: str) -> str:
+    return f"""CC {short} 4.0
+        Creative Commons {name} 4.0
+        {name} 4.0 International
+        creativecommons.org/licenses/{short}/4.0"""
+
+
+# How each license is declared, one notice a line: its title or header, the opening
+# of its text, usual short forms and its SPDX line. "..." stands for a few words.
+# Notices of under ten word pairs must be there in full, so versions aren't mixed up.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-2.0": "Licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "Licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT (full text)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3.0", "AGPL"),
+    "Apache-2.0": """Apache License, Version 2.0
+        Apache License 2.0
+        Apache License v2.0
+        Apache 2.0 License
+        under the Apache-2.0
+        SPDX-License-Identifier: Apache-2.0""",
+    "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted
+        under the BSD License
+        under a BSD-style license
+        BSD 2-Clause License
+        BSD 3-Clause License
+        2-clause BSD license
+        3-clause BSD license
+        SPDX-License-Identifier: BSD""",
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "GPL-2.0": _gnu("GNU General Public License", "2.0", "GPL"),
+    "GPL-3.0": _gnu("GNU General Public License", "3.0", "GPL"),
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted
+        Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted
+        under the ISC License
+        SPDX-License-Identifier: ISC""",
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "LGPL"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3.0", "LGPL"),
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+        under the MIT License
+        under MIT License
+        terms of the MIT License
+        The MIT License (MIT)
+        MIT License Copyright
+        SPDX-License-Identifier: MIT""",
+    "MPL-2.0": """Mozilla Public License, v. 2.0
+        Mozilla Public License, Version 2.0
+        Mozilla Public License 2.0
+        under the MPL 2.0
+        SPDX-License-Identifier: MPL-2.0""",
 }
 BANDS, WINDOW, STEP = 20, 12, 4
 LEAST_CONTAINED = 0.9
+GAP = 8  # word pairs that "..." may stand for
 
 
 def _words(text: Column) -> Column:
@@ -38,7 +96,7 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), "[^a-z0-9]+")
 
 
-def _shingles(words: str) -> Column:
+def _shingles(words: str | Column) -> Column:
     """Hashes of each pair of neighbouring words."""
     rest = F.size(words) - 1
     return F.when(rest > 0, F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.xxhash64(a, b)))
@@ -51,9 +109,9 @@ def _bands(shingles: Column) -> Column:
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find license notices in whole texts.
 
-    ``templates`` maps a license to its notice (a few thousand at most; at least
-    two words each). Returns a row per document and license found: the id,
-    ``license``, ``contained`` (share of the notice's shingles that stand
+    ``templates`` maps a license to its notices, one a line (a few thousand at
+    most; at least two words each). Returns a row per document and license found: the id,
+    ``license``, ``contained`` (share of a notice's shingles that stand
     together, 0.9 or more) and ``n_places`` (windows that hold it). A notice that
     is part of another one found with more words in the same place is still
     reported.
@@ -66,12 +124,15 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_c
     passed over first; no match is lost by that.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(list((templates or TEMPLATES).items()), "license string, notice string")
-    known = known.select("license", F.array_remove(_words(F.col("notice")), "").alias("words"))
-    known = known.select("license", F.array_distinct(_shingles("words")).alias("notice")).where("notice is not null")
+    notices = [(name, line) for name, lines in (templates or TEMPLATES).items() for line in lines.splitlines()]
+    known = spark.createDataFrame(notices, "license string, notice string").withColumn("parts", F.split("notice", r"\.\.\."))
+    pairs = F.transform("parts", lambda part: F.coalesce(_shingles(F.array_remove(_words(part), "")), F.expr("cast(array() as array<long>)")))
+    known = known.select("license", F.flatten(pairs).alias("pairs"), ((F.size("parts") - 1) * GAP).alias("gaps")).where("size(pairs) > 0")
+    known = known.select("license", F.array_distinct("pairs").alias("notice"), (F.size("pairs") + F.col("gaps")).alias("span"))
     known = stored(known.withColumn("bands", _bands(F.col("notice"))), "license-templates")
     lowest = [r.shingle for r in known.select(F.explode("bands.shingle").alias("shingle")).distinct().collect()]
-    longest = known.agg(F.max(F.size("notice"))).first()[0] or 0
+    every = [r.shingle for r in known.select(F.explode("notice").alias("shingle")).distinct().collect()]
+    longest = known.agg(F.max("span")).first()[0] or 0
 
     rows = docs.select(F.col(id_column).alias("id"), _words(F.col(text_column)).alias("words"))
     rows = rows.select("id", _shingles("words").alias("shingles"))
@@ -82,9 +143,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_c
     window = lambda at: F.slice("shingles", at + 1, WINDOW)
     around = lambda at: F.slice("shingles", F.greatest(at - longest, F.lit(0)) + 1, WINDOW + 2 * longest)
     parts = F.transform(F.filter(starts, lambda at: holds(window(at))), lambda at: F.struct(at.alias("at"), window(at).alias("window"), around(at).alias("around")))
-    windows = rows.select("id", F.explode(parts).alias("part")).select("id", "part.*").withColumn("bands", _bands(F.col("window")))
+    windows = rows.select("id", F.explode(parts).alias("part")).select("id", "part.*").withColumn("bands", _bands(F.array_intersect("window", F.lit(every).cast("array<long>"))))
     keys = windows.select("id", "at", "around", F.posexplode("bands.shingle").alias("band", "shingle"))
-    shared = known.select("license", "notice", F.posexplode("bands.shingle").alias("band", "shingle"))
-    retrieved = keys.join(shared, ["band", "shingle"]).withColumn("contained", F.size(F.array_intersect("notice", "around")) / F.size("notice"))
-    found = retrieved.where(F.col("contained") >= LEAST_CONTAINED)
+    shared = known.select("license", "notice", "span", F.posexplode("bands.shingle").alias("band", "shingle"))
+    held = lambda shingles: F.size(F.array_intersect("notice", shingles)) / F.size("notice")
+    retrieved = keys.join(shared, ["band", "shingle"]).where(held(F.col("around")) >= LEAST_CONTAINED)
+    stretches = F.transform(F.sequence(F.lit(1), F.size("around")), lambda at: held(F.slice("around", at, F.col("span"))))
+    found = retrieved.withColumn("contained", F.array_max(stretches)).where(F.col("contained") >= LEAST_CONTAINED)
     return found.groupBy(F.col("id").alias(id_column), "license").agg(F.max("contained").alias("contained"), F.count_distinct("at").alias("n_places"))
