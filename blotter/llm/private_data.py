@@ -3,10 +3,11 @@
 Patterns find emails, IP addresses, card numbers and phone numbers. Removing
 only these can leave words that stand for them: a name that occurs wherever one
 address does identifies it. Following information-theoretic sanitisation, the
-words around each finding are weighed by how much of its information they
+words of the documents with a finding are weighed by how much of its information they
 disclose: their pointwise mutual information over the whole corpus, as a share
 of the finding's own information content. Terms above a threshold are
-generalised, those that disclose nearly everything are removed.
+generalised, those that disclose nearly everything are removed, wherever they
+stand in a document with the finding.
 
 All steps are Spark's own expressions.
 """
@@ -31,12 +32,16 @@ PATTERNS = {
 _SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-CONTEXT_CHARACTERS = 60
+# Words end at white space, without the punctuation next to it. Short ones must look like names.
+_SPACE = r"\x20\x09-\x0D"
+_BREAK = rf"(?:(?<!\p{{P}})\p{{P}}++)?[{_SPACE}]++\p{{P}}*+"
+_TERM = rf"^(?:[^{_SPACE}0-9@]{{4,40}}|[\p{{Lu}}\p{{Lo}}][^{_SPACE}0-9@]{{0,2}})$"
+
 MIN_DOCUMENTS = 3
 GENERALISE, REMOVE = 0.8, 0.95
 
 
-def _places(text: Column, pattern: str, sign: str = "") -> Column:
+def _places(text: Column, pattern: str | Column, sign: str = "") -> Column:
     """Start, end (code points) and text of each match, in order."""
     found = F.when(F.contains(text, F.lit(sign)), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
     gaps = F.when(F.size(found) > 0, F.split(text, pattern, -1))
@@ -83,10 +88,11 @@ def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: s
     same spans as an array. Positions are in code points, ends exclusive. Terms
     have the kinds ``generalise`` and ``remove``.
 
-    A term is a word of 4 to 40 characters, without digits or ``@``, within 60
-    characters of a finding. It needs three documents that hold both, and counts
-    only in documents with the finding; texts without personal data get no
-    spans. Null and empty texts have none. Rows without an id or repeating one
+    A term is a word of 4 to 40 characters, or a shorter one that starts with a
+    capital or a letter without case; it has no digits or ``@``. It needs three
+    documents that hold both it and the finding, at any distance. All its mentions
+    are marked in documents with the finding, but for those inside a finding;
+    texts without personal data get no spans. Null and empty texts have none. Rows without an id or repeating one
     are read like any others. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -95,41 +101,40 @@ def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: s
     rows = rows.select("id", "text", *(_places(F.col("text"), p, _SIGNS[k]).alias(k) for k, p in PATTERNS.items()))
     rows = rows.select("id", "text", F.array_sort(F.concat(*(_checked(i, k) for i, k in enumerate(kinds)))).alias("base"))
 
-    # Words near each finding, read from a padded text so that cut words don't count.
-    padded, width = F.concat(F.lit(" "), F.col("text"), F.lit(" ")), CONTEXT_CHARACTERS
-    word = r"(?<=[\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]{4,40}(?=[\x20\x09-\x0D])"
-
-    def near(span: Column) -> Column:
-        before = F.greatest(span["start"] + 1 - width, F.lit(0))  # places in the padded text
-        sides = (before, span["start"] + 1 - before), (span["end"] + 1, F.lit(width))
-
-        def side(at: Column, size: Column) -> Column:
-            words = _places(F.substring(padded, (at + 1).cast("int"), size.cast("int")), word)
-            placed = lambda w: F.struct(
-                (w["start"] + at - 1).alias("start"), (w["end"] + at - 1).alias("end"), w["value"].alias("term"), span["value"].alias("entity")
-            )
-            return F.transform(words, placed)
-
-        return F.concat(*(side(*s) for s in sides))
-
-    terms = F.when(F.size("base") > 0, F.flatten(F.transform("base", near)))
-    found = stored(rows.select("id", "base", terms.alias("terms")).withColumn("row", F.monotonically_increasing_id()), "private-data")
-
-    together = found.select("row", F.explode("terms").alias("t")).select("row", "t.*")
-    pairs = together.select("row", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_DOCUMENTS)
-    entities = found.select("row", F.explode("base.value").alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = F.explode(F.array_distinct(F.split(text, r"[\x20\x09-\x0D]+"))).alias("term")
-    corpus = docs.select(words).select(F.xxhash64("term").alias("hash")).groupBy("hash").agg(F.count("*").alias("n_term"))
-    total = F.lit(float(found.count()))
-    known = pairs.join(entities, "entity").withColumn("hash", F.xxhash64("term")).join(corpus, "hash")
+    rows = rows.select("id", "base", F.when(F.size("base") > 0, F.col("text")).alias("text"))
+    found = stored(rows.withColumn("row", F.monotonically_increasing_id()), "private-data")
+    total = float(found.count())
+
+    words = lambda text: F.explode(F.array_distinct(F.split(F.concat(F.lit(" "), text, F.lit(" ")), _BREAK))).alias("term")
+    corpus = docs.select(words(F.col(text_column))).select(F.xxhash64("term").alias("hash")).groupBy("hash").agg(F.count("*").alias("n_term"))
+    holders = found.select("row", F.explode(F.array_distinct("base.value")).alias("entity"))
+    entities = holders.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= MIN_DOCUMENTS)
+    # A term in more documents than this can't disclose enough, even if it is in all that hold the finding.
+    most = total * F.pow(F.col("n_entity") / (total + 1), F.lit(GENERALISE)) * (1 + 1e-9)
+    holders = stored(holders.join(entities.withColumn("most", most), "entity"), "private-data-holders")
+    highest = holders.agg(F.max("most")).first()[0] or 0.0
+    rare = corpus.where(F.col("n_term").between(MIN_DOCUMENTS, highest))
+    held = found.join(holders.select("row").distinct(), "row", "left_semi").select("row", words(F.col("text"))).where(F.col("term").rlike(_TERM))
+    held = stored(held.withColumn("hash", F.xxhash64("term")).join(rare, "hash").drop("hash"), "private-data-words")
+
+    pairs = holders.join(held, "row").where("n_term <= most").groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_both"))
     disclosed = F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity"))) / F.log((total + 1) / F.col("n_entity"))
-    telling = known.withColumn("share", disclosed).where(F.col("share") >= GENERALISE)
+    telling = pairs.where(F.col("n_both") >= MIN_DOCUMENTS).withColumn("share", disclosed).where(F.col("share") >= GENERALISE)
     telling = telling.select("entity", "term", F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise").alias("kind"))
-
-    added = together.join(telling, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("kind").alias("kind"))
-    span = F.struct("start", F.lit(len(kinds)).alias("rank"), "end", "kind", F.lit(None).cast("string").alias("value"))
-    added = added.groupBy("row").agg(F.collect_list(span).alias("added"))
-    out = found.drop("terms").join(added, "row", "left")
+    marked = holders.join(telling, "entity").join(held.select("row", "term"), ["row", "term"]).groupBy("row", "term").agg(F.max("kind").alias("kind"))
+    marked = marked.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds"))
+
+    spelled = F.array_join(F.transform(F.map_keys("kinds"), lambda t: F.regexp_replace(t, r"([^\p{L}])", r"\\$1")), "|")
+    edge = rf"[{_SPACE}\p{{P}}]"
+    mention = F.concat(F.lit(f"(?<={edge})(?:"), spelled, F.lit(f")(?={edge})"))
+    placed = lambda s: F.struct(
+        (s["start"] - 1).alias("start"), F.lit(len(kinds)).alias("rank"), (s["end"] - 1).alias("end"),
+        F.element_at("kinds", s["value"]).alias("kind"), F.lit(None).cast("string").alias("value"),
+    )
+    mentions = F.transform(_places(F.concat(F.lit(" "), F.col("text"), F.lit(" ")), mention), placed)
+    apart = lambda s: ~F.exists("base", lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
+    added = found.join(marked, "row").select("row", F.filter(mentions, apart).alias("added"))
+    out = found.drop("text").join(added, "row", "left")
     every = F.array_sort(F.concat("base", F.coalesce("added", F.expr("slice(base, 1, 0)"))))
     count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == F.lit(k))).cast("long").alias(f"n_{k}")
     return out.select(

@@ -58,6 +58,17 @@ def test_terms_that_reveal_an_address(spark):
     assert not any(found[i] for i in found if i >= 10)
 
 
+def test_terms_far_from_the_address(spark):
+    """Made-up letters: a long and a short name at the top, the address at the end, the name again between."""
+    filler = "please write about text " * 10
+    rows = [(i, f"Quillon Bo, {filler}(Quillon) {filler}q@mail.example.com") for i in range(5)]
+    rows += [(10 + i, f"{filler}{i}") for i in range(300)]
+    found = {r.doc_id: r.spans for r in find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    again = rows[0][1].index("(") + 1
+    assert all(found[i].startswith(f"remove:0:7,remove:8:10,remove:{again}:{again + 7},email:") for i in range(5)), found[0]
+    assert not any(found[i] for i in found if i >= 10)
+
+
 def test_empty_table_and_odd_ids(spark):
     schema = "doc_id long, text string"
     assert find_private_data(spark.createDataFrame([], schema)).count() == 0
