@@ -78,11 +78,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at, *counts[:, at])], ["feature", "bad", "good"])
 
 
-def fit_hinge(rows: list[np.ndarray], values: np.ndarray, labels: np.ndarray, cost: float = 0.01, passes: int = 12) -> np.ndarray:
+def fit_hinge(rows: list[np.ndarray], values: np.ndarray, labels: np.ndarray, copies: np.ndarray, cost: float = 0.01, passes: int = 12) -> np.ndarray:
     """Dual coordinate descent for a linear model with hinge loss.
 
-    Row i holds ``values`` at the positions ``rows[i]``; labels are -1 or 1 and
-    ``cost`` bounds the dual variables. The last weight is the bias.
+    Row i holds ``values`` at the positions ``rows[i]``; labels are -1 or 1. It
+    stands for ``copies[i]`` equal rows, each with a dual variable up to ``cost``. The last weight is the bias.
     """
     weights, duals = np.zeros(len(values)), np.zeros(len(rows))
     norms = np.array([(values[r] ** 2).sum() for r in rows])
@@ -91,18 +91,27 @@ def fit_hinge(rows: list[np.ndarray], values: np.ndarray, labels: np.ndarray, co
         for i in order.permutation(len(rows)):
             r = rows[i]
             slope = labels[i] * (weights[r] @ values[r]) - 1
-            dual = min(max(duals[i] - slope / norms[i], 0.0), cost)
+            dual = min(max(duals[i] - slope / norms[i], 0.0), cost * copies[i])
             if dual != duals[i]:
                 weights[r] += (dual - duals[i]) * labels[i] * values[r]
                 duals[i] = dual
     return weights
 
 
+def draw_sample(rows: DataFrame, sample_rows: int) -> DataFrame:
+    """About ``sample_rows`` different labelled texts, each with its number of ``copies``."""
+    parts, total = 1 << 20, rows.select("draw", "label").distinct().count()
+    share = int(parts * min(1.0, sample_rows / total))
+    drawn = rows.where(F.pmod("draw", F.lit(parts)) < share) if share else rows.limit(sample_rows)
+    return drawn.groupBy("draw", "label").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+
+
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit on ``text`` and ``label`` (0 or 1; rows with another label are left out).
 
     N-gram rates come from all rows. The hinge loss is fitted, in one task, on
-    at most about ``sample_rows`` rows drawn by a hash of their text. With no
+    at most about ``sample_rows`` different texts drawn by their hash, weighted by
+    their number of copies. With no
     rows, or only one label, all weights are zero and the share of good rows
     decides.
     """
@@ -118,28 +127,29 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     values[-1] = 10.0  # for the bias, which so is hardly held back
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = [(d, y, np.append(f, FEATURES)) for b in slices(batches, "text") for d, y, f in zip(b["draw"].to_pylist(), b["label"].to_pylist(), indicators(b["text"]))]
+        sample = [
+            (d, y, n, np.append(f, FEATURES)) for b in slices(batches, "text")
+            for d, y, n, f in zip(b["draw"].to_pylist(), b["label"].to_pylist(), b["copies"].to_pylist(), indicators(b["text"]))
+        ]
         sample.sort(key=lambda x: x[:2])
-        own, label = [f for *_, f in sample], np.array([2 * y - 1 for _, y, _ in sample])
+        own, label = [f for *_, f in sample], np.array([2 * y - 1 for _, y, *_ in sample])
+        copies = np.array([n for _, _, n, _ in sample])
         learnt = np.arange(len(own)) % 5 > 0  # the others calibrate scores
-        weights = fit_hinge([f for f, use in zip(own, learnt) if use], values, label[learnt])
+        weights = fit_hinge([f for f, use in zip(own, learnt) if use], values, label[learnt], copies[learnt])
         margin = np.array([weights[f] @ values[f] for f, use in zip(own, learnt) if not use])
-        slope, offset = calibrate(margin, label[~learnt] > 0)
+        slope, offset = calibrate(margin, label[~learnt] > 0, copies[~learnt])
         yield pa.RecordBatch.from_pydict({"weights": pa.array([weights * values], pa.list_(pa.float64())), "slope": [slope], "offset": [offset]})
 
-    parts = 1 << 20
-    share = int(parts * min(1.0, sample_rows / (good + bad)))
-    sample = rows.where(F.pmod("draw", F.lit(parts)) < share) if share else rows.limit(sample_rows)
-    weights, slope, offset = sample.repartition(1).mapInArrow(fit, "weights array<double>, slope double, offset double").first()
+    weights, slope, offset = draw_sample(rows, sample_rows).repartition(1).mapInArrow(fit, "weights array<double>, slope double, offset double").first()
     return Model(np.array(weights[:-1]), weights[-1], slope, offset)
 
 
-def calibrate(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
+def calibrate(margin: np.ndarray, good: np.ndarray, copies: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve that best fits the margins."""
     slope, offset, target = 1.0, 0.0, (good + 0.0) * 0.98 + 0.01
     for _ in range(50):  # Newton's method with a small ridge
         p = 1 / (1 + np.exp(-np.clip(slope * margin + offset, -30, 30)))
-        error, spread = p - target, p * (1 - p) + 1e-6
+        error, spread = copies * (p - target), copies * (p * (1 - p) + 1e-6)
         gradient = np.array([(error * margin).sum() + 1e-3 * slope, error.sum() + 1e-3 * offset])
         mixed = (spread * margin).sum()
         curve = np.array([[(spread * margin**2).sum() + 1e-3, mixed], [mixed, spread.sum() + 1e-3]])

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from blotter.llm.quality import score_quality, train
+from blotter.llm.quality import draw_sample, score_quality, train
 
 
 def made_up_texts(n, seed):
@@ -30,6 +30,12 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in odd)
 
 
+def test_copies_are_drawn_once(spark):
+    rows = spark.createDataFrame([("same", 1)] * 500 + [(f"text {i}", 0) for i in range(100)], "text string, label int")
+    drawn = draw_sample(rows.withColumn("draw", F.xxhash64("text")), 1000).collect()
+    assert len(drawn) == 101 and {r.copies for r in drawn if r.text == "same"} == {500}
+
+
 def test_without_labels_or_with_one(spark):
     docs = spark.createDataFrame([("a b",), (None,)], "text string")
     for rows, want in (([], 0.5), ([("a", 1)], 1.0), ([("a", 0)], 0.0)):
