@@ -18,7 +18,9 @@ from blotter.llm.near_dedup import near_duplicates
 from blotter.llm.packing import default_tokenizer, pack_documents
 from blotter.llm.private_data import find_private_data
 from blotter.llm.quality import is_held_out, labelled_texts, score_quality, train
+from blotter.llm.sharding import cut_shards
 from blotter.llm.substring_dedup import remove_repeats
+from blotter.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +78,26 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document that repeat an earlier line but for one word at most."""
     return find_repeated_lines(_table(spark, folder, "documents"))
+
+
+def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one of eight shards, cut along a curve over language,
+    source and length; shards differ by at most one document."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "lang", "source", "n_chars", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return cut_shards(docs, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on up to 32 whitened components, one row for each."""
+    done = whiten(_table(spark, folder, "embeddings"))
+    parts = done.withColumn("deviation", F.col("deviation").try_cast("long"))
+    parts = parts.select("*", F.posexplode("whitened").alias("at", "value"))
+    return parts.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", "at").alias("explained"), "identity_error",
+    )
