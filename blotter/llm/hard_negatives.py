@@ -68,6 +68,8 @@ def _compare(pairs: DataFrame, most: int, least_percent: int | None) -> DataFram
             for a, b in zip(batch["anchors"], batch["rows"]):
                 column = lambda block, name: block[name].values.to_numpy(zero_copy_only=False)
                 size = a["size"].as_py()
+                if size != b["size"].as_py():
+                    continue
                 scores = column(a, "vectors").reshape(-1, size) @ column(b, "vectors").reshape(-1, size).T
                 scores = np.clip(scores, -(2.0**62), 2.0**62)
                 anchor, other = column(a, "id"), column(b, "id")
@@ -147,7 +149,7 @@ def hard_negatives(
     every = _blocks(rows.drop("is_anchor"), ROWS, "rows")
 
     # A few blocks of anchors against all rows: no row meets another by itself.
-    against = lambda own: _blocks(own.repartition(blocks), ANCHORS, "anchors").crossJoin(every).where("anchors.size = rows.size")
+    against = lambda own: _blocks(own.repartition(blocks), ANCHORS, "anchors").crossJoin(every)
     ranked = [F.desc("score"), F.asc("other")]
     best = stored(top_n_per_group(_compare(against(anchors), positives, None), ["anchor"], ranked, positives).drop("rank"), "mining-positives")
     known = best.groupBy(F.col("anchor").alias("id")).agg(F.collect_list("score").alias("positives"))
