@@ -31,7 +31,12 @@ def _busiest(counts: DataFrame, keys: list[str], n: int) -> DataFrame:
 
 def busiest_months(curated: DataFrame, n: int = 3) -> DataFrame:
     """For each report year, the ``n`` months with the most curated rows."""
-    top = _busiest(_month_counts(curated, "date_rptd"), ["year"], n)
+    return busiest_of(_month_counts(curated, "date_rptd"), n)
+
+
+def busiest_of(counts: DataFrame, n: int = 3) -> DataFrame:
+    """As :func:`busiest_months`, from the ``crime_total`` of each year and month."""
+    top = _busiest(counts, ["year"], n)
     return top.select("year", "month", "crime_total", "rank").orderBy("year", "rank")
 
 

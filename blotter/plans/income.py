@@ -107,6 +107,14 @@ def descent_by_income_extremes(
     per_point = _descents(curated, year).groupBy("lat", "lon", "vict_descent").agg(
         F.count(F.lit(1)).alias("c")
     )
+    return descents_of_points(per_point, geocodes, incomes, labels, k)
+
+
+def descents_of_points(
+    per_point: DataFrame, geocodes: DataFrame, incomes: DataFrame, labels: DataFrame, k: int = 3
+) -> DataFrame:
+    """As :func:`descent_by_income_extremes`, from the incidents ``c`` of each
+    point (``lat``, ``lon``) and descent."""
     joined = per_point.join(_selected_points(geocodes, incomes, k), ["lat", "lon"])
     counts = joined.groupBy("vict_descent").agg(F.sum(F.col("c") * F.col("w")).alias("crimes"))
     return (
