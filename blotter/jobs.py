@@ -28,6 +28,7 @@ from blotter.plans import (
     geocoding,
     income,
     neighbourhoods,
+    new_stations,
     quality,
     stations,
 )
@@ -40,6 +41,7 @@ from blotter.sources.files import (
 )
 from blotter.sources.tables import EXTRACT_TABLES, IncidentTables, open_tables
 from blotter.streaming import incidents as streams
+from blotter.streaming import near_repeats
 
 # The year the published incomes describe.
 INCOME_SURVEY_YEAR = 2015
@@ -363,6 +365,10 @@ def best_station_per_district(spark: SparkSession, folder: str | IncidentTables)
     return neighbourhoods.best_station_per_district(*_with_stations(spark, folder))
 
 
+def place_new_stations(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    return new_stations.place_new_stations(*_with_stations(spark, folder))
+
+
 def incidents_near_stations(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return stations.incidents_near_stations(*_with_stations(spark, folder))
 
@@ -512,3 +518,10 @@ def stream_nearest_station_by_year(spark: SparkSession, folder: str | IncidentTa
     stations_table = open_tables(spark, folder).stations()
     streams.nearest_candidates_to(curated, stations_table, f"{base}/out", f"{base}/checkpoint")
     return streams.nearest_report_by_year(spark, f"{base}/out")
+
+
+def stream_near_repeat_alerts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    """Burglaries close to another one in place and time, found as extracts arrive."""
+    base = _stream_folder(spark, folder, "stream_near_repeats")
+    near_repeats.write_alerts_to(streams.follow_curated(spark, f"{base}/curated"), base, f"{base}/checkpoint")
+    return near_repeats.current_alerts(spark, base)

@@ -83,6 +83,11 @@ def _band(value: Column, edges: tuple[int, ...]) -> Column:
     return F.coalesce(*(F.when(value <= edge, F.lit(edge)) for edge in edges))
 
 
+def burglary_rows(curated: DataFrame) -> DataFrame:
+    """Located, dated and numbered reports of a burglary."""
+    return _located(curated).where((F.col("crm_cd") == BURGLARY_CODE) & F.col("dr_no").isNotNull() & F.col("date_occ").isNotNull())
+
+
 def near_repeat_burglaries(curated: DataFrame) -> DataFrame:
     """Pairs of burglaries close in space and time, against those expected if
     place and time had nothing to do with each other.
@@ -92,8 +97,7 @@ def near_repeat_burglaries(curated: DataFrame) -> DataFrame:
     counts, so no pair is ever listed. Pairs are counted in both directions and
     halved.
     """
-    rows = _located(curated).where((F.col("crm_cd") == BURGLARY_CODE) & F.col("dr_no").isNotNull() & F.col("date_occ").isNotNull())
-    events = rows.groupBy("dr_no").agg(F.min(F.struct("date_occ", "lat", "lon")).alias("e"))
+    events = burglary_rows(curated).groupBy("dr_no").agg(F.min(F.struct("date_occ", "lat", "lon")).alias("e"))
     day = F.unix_date("e.date_occ").alias("day")
     events = events.groupBy("e.lat", "e.lon", day).agg(F.count("*").alias("n")).checkpoint()
 
