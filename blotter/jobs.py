@@ -23,6 +23,7 @@ from blotter.plans import (
     calendar,
     codes,
     codetables,
+    combinations,
     dayparts,
     estimates,
     geocoding,
@@ -30,9 +31,10 @@ from blotter.plans import (
     neighbourhoods,
     new_stations,
     quality,
+    shifts,
     stations,
 )
-from blotter.session import new_table_path, shared_folder
+from blotter.session import new_table_path, shared_folder, stored
 from blotter.sources.files import (
     read_csv,
     read_delimited_text,
@@ -110,6 +112,10 @@ def year_over_year_by_area(spark: SparkSession, folder: str | IncidentTables) ->
     return calendar.year_over_year_by_area(_curated(spark, folder))
 
 
+def monthly_count_shifts_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    return shifts.monthly_count_shifts_by_area(_curated(spark, folder))
+
+
 def weekday_hour_counts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.weekday_hour_counts(_curated(spark, folder))
 
@@ -164,6 +170,10 @@ def mocode_frequencies(spark: SparkSession, folder: str | IncidentTables) -> Dat
     return codes.mocode_frequencies(_curated(spark, folder))
 
 
+def recurring_code_combinations(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    return combinations.recurring_code_combinations(_curated(spark, folder))
+
+
 def crime_code_mentions(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.crime_code_mentions(_curated(spark, folder))
 
@@ -405,6 +415,12 @@ def approx_top_mocodes(spark: SparkSession, folder: str | IncidentTables) -> Dat
     return estimates.approx_top_mocodes(_curated(spark, folder))
 
 
+def distinct_blocks_any_period(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    """Store a summary of each month, and answer every span of months from these."""
+    summaries = stored(estimates.month_block_summaries(_curated(spark, folder)), "month_blocks")
+    return estimates.distinct_blocks_any_period(summaries)
+
+
 def sample_incidents_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return estimates.sample_incidents_by_area(_curated(spark, folder))
 

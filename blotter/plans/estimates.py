@@ -8,7 +8,7 @@ partial aggregation keeps that shuffle small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import area_number, is_located
@@ -17,6 +17,8 @@ from blotter.plans.codes import mocode_frequencies
 
 # Relative standard deviation of distinct-count sketches.
 DISTINCT_RSD = 0.01
+# A block summary has two to this power of registers: a relative deviation of 0.8%.
+SUMMARY_SIZE = 14
 # Accuracy of percentile sketches: rank error at most 1/accuracy of the rows.
 PERCENTILE_ACCURACY = 10_000
 
@@ -80,3 +82,27 @@ def sample_incidents_by_area(curated: DataFrame, fraction: float = 0.01, seed: i
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in curated.columns]), F.lit(scale)) / scale
     kept = curated.where(draw < fraction)
     return _area_rows(kept).select("dr_no", "area", "date_rptd", "crm_cd", "lat", "lon")
+
+
+def month_block_summaries(curated: DataFrame) -> DataFrame:
+    """One small summary per report month of the blocks with located incidents.
+
+    Summaries merge in any order, and repeated rows don't change them. New rows of a
+    month need only that month's summary made again.
+    """
+    rows = curated.where(is_located() & F.col("date_rptd").isNotNull())
+    block = F.hll_sketch_agg(F.xxhash64("lat", "lon"), SUMMARY_SIZE)
+    return rows.groupBy(F.trunc("date_rptd", "month").alias("month")).agg(block.alias("summary"))
+
+
+def distinct_blocks_any_period(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct blocks with incidents in every span of report months.
+
+    Each first month takes in the summaries of the later months one by one, so a span
+    costs a single merge.
+    """
+    first = summaries.select(F.col("month").alias("first_month"))
+    spans = first.join(F.broadcast(summaries), F.col("first_month") <= F.col("month"))
+    upto = Window.partitionBy("first_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = F.hll_sketch_estimate(F.hll_union_agg("summary").over(upto))
+    return spans.select("first_month", F.col("month").alias("last_month"), merged.alias("blocks"))
