@@ -153,7 +153,7 @@ def station_catchment_comparison(curated: DataFrame, stations: DataFrame) -> Dat
     of_area = stations.groupBy(F.col("prec").alias("area")).agg(
         F.collect_list(F.struct("fid", F.col("y").alias("lat"), F.col("x").alias("lon"))).alias("own")
     )
-    near = nearest_site(_blocks(curated), stations, keep=("y", "x")).where(F.col("fid").isNotNull())
+    near = nearest_site(_blocks(curated), stations, keep=("y", "x"))
     nearest = F.struct("fid", F.col("y").alias("slat"), F.col("x").alias("slon"), F.lit(False).alias("is_assigned"))
     own = F.transform(
         F.coalesce("own", F.array()),
@@ -161,9 +161,9 @@ def station_catchment_comparison(curated: DataFrame, stations: DataFrame) -> Dat
             s.fid.alias("fid"), s.lat.alias("slat"), s.lon.alias("slon"), F.lit(True).alias("is_assigned")
         ),
     )
-    both = near.join(of_area, "area", "left").select(
-        "lat", "lon", "c", F.inline(F.concat(own, F.array(nearest)))
-    )
+    # A place with no distances, such as a latitude of 95, is near no station but still assigned.
+    known = F.filter(F.array(nearest), lambda s: s.fid.isNotNull())
+    both = near.join(of_area, "area", "left").select("lat", "lon", "c", F.inline(F.concat(own, known)))
     rows = with_geodesic_km(both, "lat", "lon", "slat", "slon")
 
     def part(flag: bool, name_n: str, name_mean: str) -> list:

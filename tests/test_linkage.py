@@ -9,12 +9,12 @@ from blotter.operators.linkage import link_reports
 
 _SCHEMA = (
     "dr_no string, day string, area string, location string, crm_cd string, premis_cd string, "
-    "vict_age double, vict_sex string, vict_descent string, lat double, lon double"
+    "vict_age int, vict_sex string, vict_descent string, lat double, lon double"
 )
 
 
 def _frame(spark, rows: pd.DataFrame):
-    plain = [tuple(None if pd.isna(v) else v for v in r) for r in rows.astype(object).itertuples(index=False)]
+    plain = [tuple(None if pd.isna(v) else v for v in r) for r in rows.convert_dtypes().astype(object).itertuples(index=False)]
     return spark.createDataFrame(plain, _SCHEMA).selectExpr("*", "cast(day as date) date_occ")
 
 

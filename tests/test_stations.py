@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter import jobs
 from blotter.operators import spatial
+from blotter.plans.stations import station_catchment_comparison
 from blotter.sources.tables import IncidentTables
 from tests.geodesy import vincenty_km
 
@@ -61,10 +62,19 @@ def test_assigned_distance(spark, sf0001, tables):
     assert np.allclose(np.sort(got.distance.values), np.sort(want), atol=1e-9)
 
 
-def test_pairs_count_and_symmetry(spark, sf0001, tables):
+def test_every_pair_with_its_distance(spark, sf0001, tables):
     located, st = tables
-    got = jobs.incident_station_pairs(spark, sf0001)
-    assert got.count() == len(located) * len(st)
+    got = jobs.incident_station_pairs(spark, sf0001).toPandas()
+    want = located[["dr_no", "lat", "lon"]].merge(st[["fid", "y", "x"]], how="cross")
+    want["distance"] = vincenty_km(want.lat, want.lon, want.y, want.x)
+    key = ["fid", "lat", "lon", "dr_no"]
+    g, w = (rows.fillna({"dr_no": ""}).sort_values(key, ignore_index=True) for rows in (got, want))
+    assert (g[key] == w[key]).all(axis=None) and np.allclose(g.distance, w.distance, atol=1e-9)
+
+
+def _metres(km: pd.Series) -> np.ndarray:
+    """Rounded to metres, halves up."""
+    return np.floor(km * 1000 + 0.5) / 1000
 
 
 def test_yearly_reports_match_brute_force(spark, sf0001, tables):
@@ -77,7 +87,7 @@ def test_yearly_reports_match_brute_force(spark, sf0001, tables):
     want_a = a.groupby("year").agg(distance=("distance", "mean"), crime_total=("dr_no", "count"))
     got_a = jobs.assigned_station_by_year(spark, sf0001).toPandas().set_index("year")
     assert list(got_a.index) == sorted(want_a.index)
-    assert np.allclose(got_a.distance, want_a.distance.round(3), atol=1e-3 + 1e-9)
+    assert np.allclose(got_a.distance, _metres(want_a.distance), atol=1e-9)
     assert (got_a.crime_total.values == want_a.crime_total.values).all()
     # Nearest: one row per number (NULL numbers as one), smallest distance, fid, year.
     n = _brute_nearest(fire, st)
@@ -86,7 +96,7 @@ def test_yearly_reports_match_brute_force(spark, sf0001, tables):
     want_n = n.groupby("year").agg(distance=("distance", "mean"), crime_total=("dr_no", "count"))
     got_n = jobs.nearest_station_by_year(spark, sf0001).toPandas().set_index("year")
     assert list(got_n.index) == sorted(want_n.index)
-    assert np.allclose(got_n.distance, want_n.distance.round(3), atol=1e-3 + 1e-9)
+    assert np.allclose(got_n.distance, _metres(want_n.distance), atol=1e-9)
     assert (got_n.crime_total.values == want_n.crime_total.values).all()
     # Law: nearest never farther than assigned on average per year.
     common = got_a.index.intersection(got_n.index)
@@ -111,6 +121,14 @@ def test_near_stations_and_catchment(spark, sf0001, tables):
         assert np.allclose(cat[name].values.astype(float), want.values, atol=1e-9, equal_nan=True)
 
 
+def test_rows_without_distances_stay_assigned(spark):
+    """Made-up incidents of area 1, one of them at an impossible latitude."""
+    curated = spark.createDataFrame([("01", 34.0, -118.2), ("1", 95.0, -118.2)], "area string, lat double, lon double")
+    stations = spark.createDataFrame([(-118.2, 34.0, 7, "D", "A ST", 1)], "x double, y double, fid long, division string, location string, prec long")
+    row = station_catchment_comparison(curated, stations).first()
+    assert (row.assigned_incidents, row.nearest_incidents, row.assigned_mean_km) == (2, 1, 0.0)
+
+
 def test_divisions_match_brute_force(spark, sf0001, tables):
     located, st = tables
     fire = located[located.weapon_used_cd.fillna("").str.startswith("1") & located.date_rptd.notna()].copy()
