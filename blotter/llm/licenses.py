@@ -20,25 +20,37 @@ from blotter.session import stored
 
 
 def _gnu(name: str, version: str, short: str) -> str:
-    """Title, file header and usual declarations of a GNU license."""
+    """Titles, file header and usual declarations of a GNU license."""
     major = version.removesuffix(".0")
     return f"""{name} version {major}
         {name} v{major}
+        {name} {major}
         {name} as published ... version {major} of
         version {major} of the {name}
-        under the {short} v{major}
-        under the {short}v{major}
-        under the {short}-{version}
-        under the {short} version {major}
-        SPDX-License-Identifier: {short}-{version}"""
-
-
-def _creative_commons(short: str, name: str) -> str:
-    return f"""CC {short} 4.0
-        Creative Commons {name} 4.0
-        {name} 4.0 International
-        creativecommons.org/licenses/{short}/4.0"""
-
+        {short} v{major}
+        {short} version {major}
+        {short} {version}
+        GNU {short}v{major}
+        the {short}v{major}
+        License: {short}v{major}"""
+
+
+def _creative_commons(kind: str, name: str, version: str) -> str:
+    return f"""CC {kind} {version}
+        Creative Commons {name} {version}
+        {name} {version} International
+        {name} {version} Unported
+        creativecommons.org/licenses/{kind}/{version}"""
+
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
 
 # How each license is declared, one notice a line: its title or header, the opening
 # of its text, usual short forms and its SPDX line. "..." stands for a few words.
@@ -47,44 +59,61 @@ TEMPLATES = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3.0", "AGPL"),
     "Apache-2.0": """Apache License, Version 2.0
         Apache License 2.0
-        Apache License v2.0
-        Apache 2.0 License
-        under the Apache-2.0
-        SPDX-License-Identifier: Apache-2.0""",
+        Apache License v2
+        Apache 2.0
+        Apache 2 License""",
     "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted
-        under the BSD License
-        under a BSD-style license
-        BSD 2-Clause License
-        BSD 3-Clause License
-        2-clause BSD license
-        3-clause BSD license
+        BSD License
+        BSD licensed
+        BSD-style license
+        License: BSD
+        BSD 2-Clause
+        BSD 3-Clause
+        2-clause BSD
+        3-clause BSD
         SPDX-License-Identifier: BSD""",
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "BSL-1.0": """Boost Software License, Version 1.0
+        Boost Software License 1.0
+        SPDX-License-Identifier: BSL-1.0""",
+    "CC0-1.0": """CC0 1.0
+        License: CC0
+        Creative Commons Zero
+        creativecommons.org/publicdomain/zero/1.0""",
+    "EPL-1.0": """Eclipse Public License, Version 1.0
+        Eclipse Public License v1.0
+        Eclipse Public License 1.0
+        EPL 1.0""",
+    "EPL-2.0": """Eclipse Public License, Version 2.0
+        Eclipse Public License v2.0
+        Eclipse Public License 2.0
+        EPL 2.0""",
     "GPL-2.0": _gnu("GNU General Public License", "2.0", "GPL"),
     "GPL-3.0": _gnu("GNU General Public License", "3.0", "GPL"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted
         Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted
-        under the ISC License
+        ISC License
+        ISC licensed
+        License: ISC
         SPDX-License-Identifier: ISC""",
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "LGPL"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3.0", "LGPL"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-        under the MIT License
-        under MIT License
-        terms of the MIT License
-        The MIT License (MIT)
-        MIT License Copyright
+        MIT License
+        MIT licensed
+        License: MIT
         SPDX-License-Identifier: MIT""",
     "MPL-2.0": """Mozilla Public License, v. 2.0
         Mozilla Public License, Version 2.0
         Mozilla Public License 2.0
-        under the MPL 2.0
-        SPDX-License-Identifier: MPL-2.0""",
+        MPL 2.0""",
+    "Unlicense": """This is free and unencumbered software released into the public domain
+        The Unlicense
+        License: Unlicense
+        SPDX-License-Identifier: Unlicense""",
+} | {
+    f"CC-{kind}-{version}": _creative_commons(kind, name, version)
+    for kind, name in CREATIVE_COMMONS.items()
+    for version in ("2.0", "2.5", "3.0", "4.0")
 }
 BANDS, WINDOW, STEP = 20, 12, 4
 LEAST_CONTAINED = 0.9

@@ -38,24 +38,40 @@ _BREAK = rf"(?:(?<!\p{{P}})\p{{P}}++)?[{_SPACE}]++\p{{P}}*+"
 _TERM = rf"^(?:[^{_SPACE}0-9@]{{4,40}}|[\p{{Lu}}\p{{Lo}}][^{_SPACE}0-9@]{{0,2}})$"
 
 MIN_DOCUMENTS = 3
+CHUNK = 256
 GENERALISE, REMOVE = 0.8, 0.95
 
 
 def _places(text: Column, pattern: str | Column, sign: str = "") -> Column:
-    """Start, end (code points) and text of each match, in order."""
+    """Start, end (code points) and text of each match, in order.
+
+    Matches are placed in chunks, each from where the one before ends: adding to one
+    long array would copy it for every match.
+    """
     found = F.when(F.contains(text, F.lit(sign)), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
     gaps = F.when(F.size(found) > 0, F.split(text, pattern, -1))
+    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, f: F.struct(F.length(g).cast("long").alias("gap"), f.alias("found")))
+    chunks = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(CHUNK)), lambda at: F.slice(pairs, at, CHUNK))
     none = F.expr("cast(array() as array<struct<start: long, end: long, value: string>>)")
     start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("out"))
 
     def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["gap"])
+        begin = done["at"] + pair["gap"]
         end = begin + F.length(pair["found"])
         one = F.struct(begin.alias("start"), end.alias("end"), pair["found"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["out"], F.array(one)).alias("out"))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, f: F.struct(g.alias("gap"), f.alias("found")))
-    return F.coalesce(F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda x: x["out"])), none)
+    def join(done: Column, chunk: Column) -> Column:
+        placed = F.struct(done["at"].alias("from"), chunk["out"].alias("out"))
+        return F.struct((done["at"] + chunk["at"]).alias("at"), F.concat(done["chunks"], F.array(placed)).alias("chunks"))
+
+    placed = F.transform(chunks, lambda chunk: F.aggregate(chunk, start, step))
+    no_chunks = F.expr("cast(array() as array<struct<from: long, out: array<struct<start: long, end: long, value: string>>>>)")
+    joined = F.aggregate(placed, F.struct(F.lit(0).cast("long").alias("at"), no_chunks.alias("chunks")), join, lambda done: done["chunks"])
+    moved = lambda chunk: F.transform(chunk["out"], lambda s: F.struct(
+        (s["start"] + chunk["from"]).alias("start"), (s["end"] + chunk["from"]).alias("end"), s["value"].alias("value")
+    ))
+    return F.coalesce(F.when(F.size(found) > 0, F.flatten(F.transform(joined, moved))), none)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -69,6 +85,14 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _entity(span: Column) -> Column:
+    """What a finding stands for, however it is spelled."""
+    digits = F.regexp_replace(span["value"], "[^0-9]", "")
+    plain_ip = F.regexp_replace(span["value"], r"(?<![0-9])0+(?=[0-9])", "")
+    value = F.when(span["kind"] == "email", F.lower(span["value"])).when(span["kind"] == "ip", plain_ip).otherwise(digits)
+    return F.concat_ws(":", span["kind"], value)
+
+
 def _checked(rank: int, kind: str) -> Column:
     """The valid matches of one kind, with what orders and names them."""
     named = lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value"))
@@ -88,6 +112,7 @@ def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: s
     same spans as an array. Positions are in code points, ends exclusive. Terms
     have the kinds ``generalise`` and ``remove``.
 
+    Spellings of a finding count as one: the case of an email, the spaces in a number.
     A term is a word of 4 to 40 characters, or a shorter one that starts with a
     capital or a letter without case; it has no digits or ``@``. It needs three
     documents that hold both it and the finding, at any distance. All its mentions
@@ -107,7 +132,7 @@ def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     words = lambda text: F.explode(F.array_distinct(F.split(F.concat(F.lit(" "), text, F.lit(" ")), _BREAK))).alias("term")
     corpus = docs.select(words(F.col(text_column))).select(F.xxhash64("term").alias("hash")).groupBy("hash").agg(F.count("*").alias("n_term"))
-    holders = found.select("row", F.explode(F.array_distinct("base.value")).alias("entity"))
+    holders = found.select("row", F.explode(F.array_distinct(F.transform("base", _entity))).alias("entity"))
     entities = holders.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= MIN_DOCUMENTS)
     # A term in more documents than this can't disclose enough, even if it is in all that hold the finding.
     most = total * F.pow(F.col("n_entity") / (total + 1), F.lit(GENERALISE)) * (1 + 1e-9)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.words import U64, mix, slices, split_words, word_hashes
+from blotter.session import stored
 
 FEATURES = 1 << 16
 SAMPLE_ROWS = 12_000
@@ -179,6 +180,11 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``label`` of the documents with a label that may be learnt."""
-    known = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label")).where("label is not null").distinct()
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    """``text`` and ``label`` of the documents with a label that may be learnt.
+
+    They are stored, as training reads them several times and texts should be
+    shuffled to their labels only once.
+    """
+    learnt = ~is_held_out(F.col("doc_id"))
+    known = labels.where(learnt).select("doc_id", F.col("quality").alias("label")).where("label is not null").distinct()
+    return stored(docs.where(learnt).select("doc_id", "text").join(known, "doc_id").select("text", "label"), "labelled-texts")

@@ -34,6 +34,17 @@ def test_usual_wordings(spark):
         ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is hereby granted, provided that"),
         ("CC-BY-NC-4.0", "This work is available under a Creative Commons Attribution-NonCommercial 4.0 International License."),
         ("Apache-2.0", "Distributed under the terms of the Apache License 2.0."),
+        ("MIT", "widgets 1.2 (license: MIT), all rights reserved"),
+        ("MIT", "An MIT-licensed parser for small grammars."),
+        ("GPL-3.0", "name: widgets\nlicense: GPLv3\n"),
+        ("GPL-3.0", "You may share it under the GNU GPL, version 3 or later."),
+        ("BSD", "Released under the New BSD License."),
+        ("CC-BY-SA-3.0", "Photo: A. Nobody, CC-BY-SA 3.0"),
+        ("CC-BY-2.5", "Text under Creative Commons Attribution 2.5, pictures not included."),
+        ("CC0-1.0", "To the extent possible, CC0 1.0 Universal applies to the data."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it."),
+        ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file)"),
+        ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0 which is available at"),
     ]
     found = find_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]

@@ -36,7 +36,7 @@ def made_up_texts():
     rng = random.Random(8)
     parts = ["a@b.co", "x.y+z@mail-1.example.com", "@", ".", "_q", "-", " ", "1.2.3.4", "256.1.1.1", "0001.02.3.255", "4111 1111 1111 1111", "4111111111111111", "12", "+1 (555) 010-9999", "+", "(", "é😀", "\n", "word", "99999999999999999999", "5"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(1500)]
-    return [None, "", *texts, "1" * 30_000, "a" * 50_000, "a@b.c " * 300]
+    return [None, "", *texts, "1" * 30_000, "a" * 50_000, "a@b.c " * 30_000]
 
 
 def test_matches_plain_patterns(spark):
@@ -51,7 +51,7 @@ def test_matches_plain_patterns(spark):
 
 def test_terms_that_reveal_an_address(spark):
     """A made-up name goes with one made-up address; common words don't."""
-    rows = [(i, f"ask Quillon about number{i} at q@mail.example.com please") for i in range(5)]
+    rows = [(i, f"ask Quillon about number{i} at {'Q@mail' if i % 2 else 'q@MAIL'}.example.com please") for i in range(5)]
     rows += [(10 + i, f"please about text {i}") for i in range(300)]
     found = {r.doc_id: r.spans for r in find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all("remove:4:11" in found[i] and found[i].count(",") == 1 for i in range(5))
