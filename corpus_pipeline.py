@@ -8,6 +8,7 @@ next one's ``docs``. All stages but the last return the columns of documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.llm.exact_dedup import drop_exact_duplicates
 from blotter.llm.mixing import mixed_documents
@@ -17,10 +18,15 @@ from blotter.llm.quality import labelled_texts, score_quality, train
 from blotter.session import stored
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each document whole, apart from what a stage reads or adds, whatever its columns are called."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
     model = train(labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    return score_quality(_rows(docs), model).where("predicted = 1").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +37,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares most word shingles."""
     dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return _rows(docs).join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
