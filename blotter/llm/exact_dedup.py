@@ -48,15 +48,15 @@ def _repeated_bits(block: pa.Table) -> pa.Table:
     return pa.table({"block": block["block"][:1], "bits": pa.array([bits], pa.list_(pa.int64()))})
 
 
-def _split(rows: DataFrame, total: int) -> DataFrame:
-    """Add ``may_repeat`` to rows that have a ``hash``.
+def split_repeats(rows: DataFrame, hashes: DataFrame, total: int) -> DataFrame:
+    """Add ``may_repeat`` to rows: whether their ``hash`` may occur twice in ``hashes``.
 
-    The filter has 16 to 32 bits for each row up to ``MAX_FILTER_MB``, its size
+    ``total`` is the number of these hashes. The filter has 16 to 32 bits for each row up to ``MAX_FILTER_MB``, its size
     when broadcast. Beyond that more rows pass it, and results stay exact.
     """
     most = MAX_FILTER_MB * 8 * 2**20 // BLOCK_BITS
     blocks = min(most, 1 << max(0, (total * BITS_PER_ROW // BLOCK_BITS).bit_length()))
-    spots = rows.select("hash").mapInArrow(lambda x: _positions(x, blocks), "block long, spots binary")
+    spots = hashes.select("hash").mapInArrow(lambda x: _positions(x, blocks), "block long, spots binary")
     bits = spots.groupBy("block").applyInArrow(_repeated_bits, "block long, bits array<long>")
     block = F.expr(f"hash & {blocks - 1}L")
     found = rows.withColumn("block", block).join(F.broadcast(bits), "block", "left")
@@ -77,7 +77,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     digest = F.sha2(normalised(F.col(text_column)), 256)
     prints = docs.select(F.col(id_column).cast("long").alias("id"), F.unhex(digest).alias("print"))
     prints = stored(prints.withColumn("hash", F.xxhash64("print")), "text-prints")
-    split = _split(prints, prints.count())
+    split = split_repeats(prints, prints, prints.count())
 
     alone = split.where("not may_repeat").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "print"
@@ -100,7 +100,7 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     digest = F.sha2(normalised(F.col(text_column)), 256)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.unhex(digest).alias("print"))
     rows = rows.withColumn("hash", F.xxhash64("print"))
-    split = _split(rows, docs.count())
+    split = split_repeats(rows, rows, docs.count())
     order = F.struct(F.col(f"row.`{id_column}`").isNull(), F.col(f"row.`{id_column}`"))
     first = split.where("may_repeat").groupBy("print").agg(F.min_by("row", order).alias("row"))
     return split.where("not may_repeat").select("row.*").unionByName(first.select("row.*"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.exact_dedup import split_repeats
 from blotter.llm.words import U64, mix, slices, split_words, word_hashes
 from blotter.session import stored
 
@@ -182,9 +183,12 @@ def is_held_out(doc_id: Column) -> Column:
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text`` and ``label`` of the documents with a label that may be learnt.
 
-    They are stored, as training reads them several times and texts should be
-    shuffled to their labels only once.
+    A filter of the ids found in both tables passes over the other texts, so only
+    labelled ones are shuffled. They are stored, as training reads them several times.
     """
-    learnt = ~is_held_out(F.col("doc_id"))
+    learnt, hashed = ~is_held_out(F.col("doc_id")), F.xxhash64(F.col("doc_id").cast("string")).alias("hash")
     known = labels.where(learnt).select("doc_id", F.col("quality").alias("label")).where("label is not null").distinct()
-    return stored(docs.where(learnt).select("doc_id", "text").join(known, "doc_id").select("text", "label"), "labelled-texts")
+    texts = docs.where(learnt).select("doc_id", "text", hashed)
+    both = stored(texts.select("hash").unionAll(known.select(hashed)), "labelled-ids")
+    likely = split_repeats(texts, both, both.count()).where("may_repeat")
+    return stored(likely.join(known, "doc_id").select("text", "label"), "labelled-texts")

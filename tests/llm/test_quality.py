@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from blotter.llm.quality import draw_sample, score_quality, train
+from blotter.llm.quality import draw_sample, is_held_out, labelled_texts, score_quality, train
 
 
 def made_up_texts(n, seed):
@@ -42,3 +42,11 @@ def test_without_labels_or_with_one(spark):
         model = train(spark.createDataFrame(rows, "text string, label int"))
         assert all(abs(r.score - want) < 1e-6 for r in score_quality(docs, model).select(F.col("score")).collect())
     assert score_quality(docs.limit(0), model).count() == 0
+
+
+def test_texts_meet_their_labels(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(400)] + [(None, "x"), (401, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 1000, 3)] + [(1, None), (None, 1), (401, 1)], "doc_id int, quality int")
+    held_out = {r.doc_id for r in docs.where(is_held_out(F.col("doc_id"))).collect()}
+    want = [(f"text {i}", i % 2) for i in range(0, 400, 3) if i not in held_out] + [(None, 1)] * (401 not in held_out)
+    assert sorted(map(str, (tuple(r) for r in labelled_texts(docs, labels).collect()))) == sorted(map(str, want))
