@@ -4,11 +4,10 @@ Each window of 20 words is an edge of the graph, from its first 19 words to
 its last 19. Neighbouring windows with the same anchor (the five-word sequence
 with the lowest hash inside them) form a path of at most 16 edges. Equal
 windows have equal anchors, so only paths whose anchor occurs twice can repeat.
-Equal paths are merged into one row with the place it occurs first, but not with the
-paths that follow them; only
-where an anchor has several different paths, that is where texts branch off,
-are the paths opened and compared edge by edge. Places (document, word) then
-tell which windows start earlier elsewhere.
+Equal paths are merged into one row with the place it occurs first, but are not
+joined with the paths that follow them. Only where an anchor has several different
+paths, that is where texts branch off, are the paths opened and compared edge by
+edge. Places (document, word) then tell which windows start earlier elsewhere.
 """
 
 from __future__ import annotations
