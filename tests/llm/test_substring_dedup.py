@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from blotter.llm.substring_dedup import remove_repeats
+from blotter.llm.substring_dedup import _passages, remove_repeats
 
 
 def expected(rows):
@@ -53,3 +53,15 @@ def test_empty_table_and_odd_ids(spark):
     assert len(rows) == 4
     assert {r.n_removed for r in rows if r.doc_id is None} == {30}
     assert sorted(r.n_removed for r in rows if r.doc_id == 7) in ([0, 0, 30], [0, 30, 30])
+
+
+def test_passages_end_where_paths_branch(spark):
+    paths = [  # place in document 1, content, number of places, content always behind it
+        (4, 40, 3, 50), (5, 50, 3, 60), (6, 60, 3, None),  # one passage
+        (7, 70, 5, 80), (8, 80, 6, None),  # 80 is also found without 70
+        (10, 100, 2, 120), (12, 120, 2, None),  # not neighbours where they occur first
+    ]
+    rows = [((1, 0, path), 7, content, n, behind) for path, content, n, behind in paths]
+    schema = "first struct<id long, mark long, path int>, anchor long, content long, n long, next long"
+    found = _passages(spark.createDataFrame(rows, schema)).select("first.path", "content", "behind").collect()
+    assert {tuple(r) for r in found} == {(4, 40, 2), (7, 70, 0), (8, 80, 0), (10, 100, 0), (12, 120, 0)}
