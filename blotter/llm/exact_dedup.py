@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.lookups import join_groups
 from blotter.session import stored
 
 BLOCK_BITS = 1 << 16
@@ -82,9 +83,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     alone = split.where("not may_repeat").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "print"
     )
-    rows = split.where("may_repeat").groupBy("print", "id").agg(F.count("*").alias("n"))
-    groups = rows.groupBy("print").agg(F.min("id").alias("keep_id"), F.sum("n").alias("group_size"))
-    again = rows.join(groups, "print").withColumn("copy", F.explode(F.expr("sequence(1L, n)")))
+    rows = stored(split.where("may_repeat").groupBy("print", "id").agg(F.count("*").alias("n")), "text-repeats")
+    groups = stored(rows.groupBy("print").agg(F.min("id").alias("keep_id"), F.sum("n").alias("group_size")), "text-groups")
+    again = join_groups(rows, groups, ["print"], "group_size").withColumn("copy", F.explode(F.expr("sequence(1L, n)")))
     again = again.select("id", "keep_id", "group_size", F.expr("id <=> keep_id and copy = 1").alias("kept"), "print")
     return alone.unionByName(again).select(
         F.col("id").alias(id_column), "keep_id", "group_size", "kept", F.lower(F.hex("print")).alias("text_sha256")
