@@ -22,10 +22,15 @@ def is_firearm(c: ColumnOrName = "weapon_used_cd") -> Column:
     return F.coalesce(col(c).startswith("1"), F.lit(False))
 
 
-def is_arrest(c: ColumnOrName = "status") -> Column:
-    """Status is an arrest, ignoring case and surrounding white space."""
+def has_status(*codes: str, c: ColumnOrName = "status") -> Column:
+    """Status is one of ``codes``, ignoring case and surrounding white space."""
     trimmed = F.upper(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
-    return F.coalesce(trimmed.isin(*ARREST_STATUSES), F.lit(False))
+    return F.coalesce(trimmed.isin(*codes), F.lit(False))
+
+
+def is_arrest(c: ColumnOrName = "status") -> Column:
+    """Status is an arrest."""
+    return has_status(*ARREST_STATUSES, c=c)
 
 
 def is_located(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:

@@ -26,8 +26,10 @@ from blotter.plans import (
     combinations,
     dayparts,
     estimates,
+    forecasts,
     geocoding,
     income,
+    leads,
     neighbourhoods,
     new_stations,
     quality,
@@ -116,6 +118,14 @@ def monthly_count_shifts_by_area(spark: SparkSession, folder: str | IncidentTabl
     return shifts.monthly_count_shifts_by_area(_curated(spark, folder))
 
 
+def complete_recent_counts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    return forecasts.complete_recent_counts(_curated(spark, folder))
+
+
+def forecast_monthly_counts_by_area(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    return forecasts.forecast_monthly_counts_by_area(_curated(spark, folder))
+
+
 def weekday_hour_counts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return calendar.weekday_hour_counts(_curated(spark, folder))
 
@@ -174,6 +184,10 @@ def recurring_code_combinations(spark: SparkSession, folder: str | IncidentTable
     return combinations.recurring_code_combinations(_curated(spark, folder))
 
 
+def match_open_to_solved_cases(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
+    return leads.match_open_to_solved_cases(_curated(spark, folder))
+
+
 def crime_code_mentions(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
     return codes.crime_code_mentions(_curated(spark, folder))
 
