@@ -53,6 +53,14 @@ def haversine_km(
     return F.lit(2 * radius_km) * F.asin(F.sqrt(capped))
 
 
+def earth_centred_km(lat: ColumnOrName, lon: ColumnOrName) -> tuple[Column, Column, Column]:
+    """The point on the ellipsoid in space, in km from the Earth's centre."""
+    p, q = F.radians(col(lat)), F.radians(col(lon))
+    flat = (1 - WGS84_F) ** 2
+    normal = F.lit(WGS84_A_KM) / F.sqrt(1 - (1 - flat) * F.sin(p) * F.sin(p))
+    return normal * F.cos(p) * F.cos(q), normal * F.cos(p) * F.sin(q), normal * flat * F.sin(p)
+
+
 def _reduced_latitude_terms(lat: Column) -> tuple[Column, Column]:
     tan_u = F.lit(1 - WGS84_F) * F.tan(F.radians(lat))
     cos_u = F.lit(1.0) / F.sqrt(F.lit(1.0) + tan_u * tan_u)

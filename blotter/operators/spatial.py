@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geodesic import (
     MEAN_RADIUS_KM,
     PRUNE_FACTOR,
+    earth_centred_km,
     geodesic_km,
     haversine_km,
     with_geodesic_km,
@@ -87,6 +88,45 @@ def pairs_in_cells(
     return with_geodesic_km(pairs, "lat", "lon", site_lat, site_lon, out=distance)
 
 
+def near_pairs(
+    points: DataFrame,
+    sites: DataFrame,
+    reach_km: float,
+    *,
+    on: Sequence[str] = (),
+    site_lat: str = "y",
+    site_lon: str = "x",
+    distance: str = "distance",
+) -> DataFrame:
+    """Pairs of points (``lat``, ``lon``) and sites up to ``reach_km`` apart, at most
+    5 km, that agree in the columns ``on``; with their distance.
+
+    So near, the distance follows from the straight line through the Earth to within
+    a few micrometres. Pairs come straight from the join, spread over all tasks, and
+    are not shuffled. Other column names of both sides must differ.
+    """
+    # In cells twice as wide, a point reaches one neighbour along each axis.
+    edge = 2 * (reach_km + 1e-6)
+    near, others = points.where(on_earth()), sites.where(on_earth(site_lat, site_lon))
+    for axis, a, b in zip("xyz", earth_centred_km("lat", "lon"), earth_centred_km(site_lat, site_lon)):
+        near, others = near.withColumn(f"_p{axis}", a), others.withColumn(f"_s{axis}", b)
+    for axis in "xyz":
+        at = F.col(f"_p{axis}") / edge
+        own, beside = F.floor(at), F.when(at - F.floor(at) < 0.5, -1).otherwise(1)
+        near = near.withColumn(f"_{axis}", F.explode(F.array(own, own + beside)))
+        others = others.withColumn(f"_{axis}", F.floor(F.col(f"_s{axis}") / edge))
+    keys = [*on, "_x", "_y", "_z"]
+    # Few bytes can make many pairs, so small tables are spread too.
+    session = points.sparkSession
+    tasks = max(2 * session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
+    pairs = near.repartition(tasks, *keys).join(others.repartition(tasks, *keys), keys)
+
+    apart = [F.col(f"_p{axis}") - F.col(f"_s{axis}") for axis in "xyz"]
+    line = F.sqrt(apart[0] * apart[0] + apart[1] * apart[1] + apart[2] * apart[2])
+    pairs = pairs.withColumn(distance, line + line * line * line / (24 * MEAN_RADIUS_KM**2)).where(F.col(distance) <= reach_km)
+    return pairs.drop(*[f"_{kind}{axis}" for kind in ("", "p", "s") for axis in "xyz"])
+
+
 def closest_sites(
     points: DataFrame,
     sites: DataFrame,

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import area_number, is_firearm, is_located
+from blotter.functions.geodesic import earth_centred_km
 from blotter.operators.components import components
-from blotter.operators.spatial import PRUNE_FACTOR, all_site_pairs, closest_sites, on_earth, pairs_in_cells
+from blotter.operators.spatial import PRUNE_FACTOR, all_site_pairs, closest_sites, near_pairs, on_earth, pairs_in_cells
 from blotter.session import stored
 
 # Distances closer than this (in km) tie.
@@ -78,9 +79,9 @@ def best_station_per_district(curated: DataFrame, stations: DataFrame) -> DataFr
     )
 
 
-def _band(value: Column, edges: tuple[int, ...]) -> Column:
-    """The first edge not below ``value``; NULL beyond the last."""
-    return F.coalesce(*(F.when(value <= edge, F.lit(edge)) for edge in edges))
+def _band(value: Column, edges: tuple[int, ...], unit: int = 1) -> Column:
+    """The first edge not below ``value``, which counts in ``unit`` of them; NULL beyond the last."""
+    return F.coalesce(*(F.when(value <= edge / unit, F.lit(edge)) for edge in edges))
 
 
 def burglary_rows(curated: DataFrame) -> DataFrame:
@@ -144,15 +145,18 @@ def firearm_hotspots(curated: DataFrame) -> DataFrame:
     """
     rows = _located(curated).where(is_firearm() & F.col("dr_no").isNotNull())
     blocks = stored(rows.groupBy("lat", "lon").agg(F.count_distinct("dr_no").alias("n")), "firearm-blocks")
-    others = blocks.select(F.col("lat").alias("y"), F.col("lon").alias("x"), F.col("n").alias("m"))
-    near = pairs_in_cells(blocks, others, HOTSPOT_KM * PRUNE_FACTOR, site_lat="y", site_lon="x").where(F.col("distance") <= HOTSPOT_KM)
-    near = stored(near.select(F.struct("lat", "lon").alias("a"), F.struct(F.col("y").alias("lat"), F.col("x").alias("lon")).alias("b"), "n", "m"), "firearm-neighbours")
+    as_others = lambda df, *more: df.select(F.col("lat").alias("y"), F.col("lon").alias("x"), *more)
+    around = near_pairs(blocks, as_others(blocks, F.col("n").alias("m")), HOTSPOT_KM)
+    around = around.groupBy("lat", "lon", "n").agg(F.sum("m").alias("around"))
 
     total = blocks.agg(F.sum("n").alias("total"))
-    around = near.groupBy("a").agg(F.sum("m").alias("around"), F.first("n").alias("n")).crossJoin(F.broadcast(total))
-    dense = around.where((F.col("around") >= HOTSPOT_INCIDENTS) & (F.col("around") * HOTSPOT_SHARE >= F.col("total"))).select("a", "n")
-    links = near.select("a", "b").join(dense.select("a"), "a").join(dense.select(F.col("a").alias("b")), "b")
-    grouped = dense.join(components(links).withColumnRenamed("id", "a"), "a", "left")
-    heaviest = F.min(F.struct(-F.col("n"), "a")).alias("top")
-    spots = grouped.groupBy(F.coalesce("component_id", "a")).agg(heaviest, F.count("*").alias("blocks"), F.sum("n").alias("incidents"))
-    return spots.select("top.a.lat", "top.a.lon", "blocks", "incidents")
+    enough = (F.col("around") >= HOTSPOT_INCIDENTS) & (F.col("around") * HOTSPOT_SHARE >= F.col("total"))
+    # Blocks in one cube half as wide are always close, so cubes are linked instead of
+    # blocks. As each has a good share of all incidents around it, there are few of them.
+    cube = F.struct(*(F.floor(c / (HOTSPOT_KM / 2)).alias(axis) for axis, c in zip("xyz", earth_centred_km("lat", "lon"))))
+    dense = stored(around.crossJoin(F.broadcast(total)).where(enough).select("lat", "lon", "n", cube.alias("id")), "dense-blocks")
+    links = near_pairs(dense.select("lat", "lon", F.col("id").alias("a")), as_others(dense, F.col("id").alias("b")), HOTSPOT_KM)
+    grouped = dense.join(components(links.select("a", "b")), "id", "left")
+    heaviest = F.min(F.struct(-F.col("n"), "lat", "lon")).alias("top")
+    spots = grouped.groupBy(F.coalesce("component_id", "id")).agg(heaviest, F.count("*").alias("blocks"), F.sum("n").alias("incidents"))
+    return spots.select("top.lat", "top.lon", "blocks", "incidents")

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from blotter import jobs
+from blotter.operators.spatial import near_pairs
 from blotter.plans import neighbourhoods
 from blotter.sources.tables import IncidentTables
 from tests.geodesy import vincenty_km
@@ -104,3 +105,19 @@ def test_firearm_hotspots_equal_a_search_over_all_blocks(spark):
         own = blocks.loc[sorted(group)].sort_values(["n", "lat", "lon"], ascending=[False, True, True])
         want.append((own.lat.iloc[0], own.lon.iloc[0], len(own), own.n.sum()))
     assert sorted(got.itertuples(index=False, name=None)) == sorted(want) and len(want) > 2
+
+
+def test_near_pairs_are_found_where_they_are_counted(spark):
+    """Dense places have far more pairs than points, so pairs must not be shuffled."""
+    points = spark.range(400).selectExpr("34 + id % 20 * 0.0003 as lat", "-118.2 + floor(id / 20) * 0.0003 as lon", "id % 2 as kind")
+    others = points.selectExpr("lat as y", "lon as x", "kind")
+    pairs = near_pairs(points, others, 0.2, on=["kind"])
+    found = pairs.toPandas()
+    rows = points.toPandas()
+    km = _all_km(rows, rows.lat, rows.lon)
+    assert len(found) == ((km <= 0.2) & (rows.kind.values[:, None] == rows.kind.values)).sum() > 4000
+    assert np.allclose(found.distance, vincenty_km(found.lat, found.lon, found.y, found.x), atol=1e-8)
+    counted = pairs.groupBy("kind").count()
+    counted.collect()
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Exchange")[0].count("HashAggregate") >= 1 and "partial_count" in plan.split("Join")[0]
