@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.functions.codes import area_number, is_firearm, is_located
 from blotter.functions.geodesic import earth_centred_km
 from blotter.operators.components import components
-from blotter.operators.spatial import PRUNE_FACTOR, all_site_pairs, closest_sites, near_pairs, on_earth, pairs_in_cells
+from blotter.operators.spatial import all_site_pairs, closest_sites, near_pairs, on_earth
 from blotter.session import stored
 
 # Distances closer than this (in km) tie.
@@ -95,34 +95,29 @@ def near_repeat_burglaries(curated: DataFrame) -> DataFrame:
 
     A report number is one burglary: its earliest date, then lowest point.
     Burglaries are counted per point and day, and pairs are products of these
-    counts, so no pair is ever listed. Pairs are counted in both directions and
-    halved.
+    counts, added up where they are found: no pair is stored or shuffled. Pairs are
+    counted in both directions and halved.
     """
     events = burglary_rows(curated).groupBy("dr_no").agg(F.min(F.struct("date_occ", "lat", "lon")).alias("e"))
     day = F.unix_date("e.date_occ").alias("day")
     events = events.groupBy("e.lat", "e.lon", day).agg(F.count("*").alias("n")).checkpoint()
 
-    points = events.groupBy("lat", "lon").agg(F.sum("n").alias("n"))
-    others = points.select(F.col("lat").alias("y"), F.col("lon").alias("x"), F.col("n").alias("m"))
-    edge_km = NEAR_METRES[-1] / 1000 * PRUNE_FACTOR
-    near = pairs_in_cells(points, others, edge_km, site_lat="y", site_lon="x")
-    near = near.withColumn("max_m", _band(F.col("distance") * 1000, NEAR_METRES)).where("max_m is not null").checkpoint()
-    itself = (F.col("lat") == F.col("y")) & (F.col("lon") == F.col("x"))
+    others = events.select(F.col("lat").alias("y"), F.col("lon").alias("x"), F.col("day").alias("other_day"), F.col("n").alias("m"))
+    apart = _band(F.abs(F.col("day") - F.col("other_day")), NEAR_DAYS).alias("max_days")
+    same_day = F.col("day") == F.col("other_day")
     halved = lambda own: (F.sum(F.col("n") * F.col("m") - F.when(own, F.col("n")).otherwise(0)) / 2).cast("long")
-    by_distance = near.groupBy("max_m").agg(halved(itself).alias("near_pairs"))
+    near = near_pairs(events, others, NEAR_METRES[-1] / 1000)
+    itself = (F.col("lat") == F.col("y")) & (F.col("lon") == F.col("x")) & same_day
+    near = near.select(_band(F.col("distance"), NEAR_METRES, 1000).alias("max_m"), apart, "n", "m", itself.alias("same"))
+    both = near.groupBy("max_m", "max_days").agg(halved(F.col("same")).alias("pairs")).checkpoint()
+    by_distance = both.groupBy("max_m").agg(F.sum("pairs").alias("near_pairs"))
 
+    days = events.groupBy("day").agg(F.sum("n").alias("n"))
     # Days up to 28 apart lie in the same or neighbouring spans of 29 days.
     span = F.floor(F.col("day") / (NEAR_DAYS[-1] + 1))
-    apart = _band(F.abs(F.col("day") - F.col("other_day")), NEAR_DAYS).alias("max_days")
     around = F.explode(F.array(span - 1, span, span + 1)).alias("span")
-    then = events.select(F.col("lat").alias("y"), F.col("lon").alias("x"), F.col("day").alias("other_day"), F.col("n").alias("m"), span.alias("span"))
-    now = events.join(near.select("lat", "lon", "y", "x", "max_m"), ["lat", "lon"]).select("*", around)
-    both = now.join(then, ["y", "x", "span"]).select("max_m", apart, "n", "m", (itself & (F.col("day") == F.col("other_day"))).alias("same"))
-    both = both.groupBy("max_m", "max_days").agg(halved(F.col("same")).alias("pairs"))
-
-    days = events.groupBy("day").agg(F.sum("n").alias("n"))
     later = days.select(F.col("day").alias("other_day"), F.col("n").alias("m"), span.alias("span"))
-    by_days = days.select("*", around).join(later, "span").select(apart, "n", "m", (F.col("day") == F.col("other_day")).alias("same"))
+    by_days = days.select("*", around).join(later, "span").select(apart, "n", "m", same_day.alias("same"))
     by_days = by_days.groupBy("max_days").agg(halved(F.col("same")).alias("soon_pairs"))
 
     total = events.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select((F.col("n") * (F.col("n") - 1) / 2).alias("all_pairs"))
