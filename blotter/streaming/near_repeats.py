@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.spatial import PRUNE_FACTOR, pairs_in_cells
+from blotter.operators.spatial import near_pairs
 from blotter.plans.neighbourhoods import NEAR_DAYS, NEAR_METRES, burglary_rows
 from blotter.streaming.incidents import BATCH_ID, run_available
 
@@ -31,20 +31,15 @@ def burglaries(curated: DataFrame) -> DataFrame:
 def close_pairs(new: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs of a new and a known burglary up to 200 m and 28 days apart.
 
-    Distances are measured between points, once for any number of burglaries.
+    They are joined by place and span of days at once, so only pairs near in both are made.
     """
-    points, others = new.select("lat", "lon").distinct(), known.select(F.col("lat").alias("y"), F.col("lon").alias("x")).distinct()
-    near = pairs_in_cells(points, others, NEAR_METRES[-1] / 1000 * PRUNE_FACTOR, site_lat="y", site_lon="x")
-    near = near.withColumn("distance_m", F.col("distance") * 1000).where(F.col("distance_m") <= NEAR_METRES[-1]).drop("distance")
     around = F.explode(F.array(*(F.col("span") + i for i in (-1, 0, 1)))).alias("span")
-    now = new.join(near, ["lat", "lon"]).select("dr_no", *_EVENT, "y", "x", "distance_m", around)
-    then = known.select(
-        F.col("dr_no").alias("other_dr_no"), F.col("date_occ").alias("other_date_occ"),
-        F.col("lat").alias("y"), F.col("lon").alias("x"), "span",
-    )
+    now = new.select("dr_no", *_EVENT, around)
+    then = known.select(*[F.col(c).alias(f"other_{c}") for c in ("dr_no", *_EVENT)], "span")
+    near = near_pairs(now, then, NEAR_METRES[-1] / 1000, on=["span"], site_lat="other_lat", site_lon="other_lon")
     soon = F.abs(F.datediff("other_date_occ", "date_occ")) <= NEAR_DAYS[-1]
-    pairs = now.join(then, ["y", "x", "span"]).where(soon & (F.col("dr_no") != F.col("other_dr_no")))
-    return pairs.withColumnsRenamed({"y": "other_lat", "x": "other_lon"}).select(*_PAIR, "distance_m")
+    pairs = near.where(soon & (F.col("dr_no") != F.col("other_dr_no")))
+    return pairs.select(*_PAIR, (F.col("distance") * 1000).alias("distance_m"))
 
 
 def write_alerts_to(curated: DataFrame, out: str, checkpoint: str) -> None:
