@@ -2,8 +2,8 @@
 geocoded point, the closest station of a district, repeat burglaries and
 firearm hotspots.
 
-Incidents are first counted per point, so distances are measured once per
-distinct point however many reports it has.
+Incidents are first counted per point, burglaries per point and day, so distances
+are measured once for all reports that share them.
 """
 
 from __future__ import annotations
