@@ -10,6 +10,7 @@ import random
 import pytest
 
 from blotter import jobs
+from blotter.plans import leads
 from blotter.plans.forecasts import COMPLETE_RECENT_COUNTS_SQL, complete_recent_counts, forecast_monthly_counts_by_area
 from blotter.plans.leads import MATCH_OPEN_TO_SOLVED_CASES_SQL, match_open_to_solved_cases
 from blotter.sources.tables import IncidentTables
@@ -92,3 +93,15 @@ def test_leads_equal_a_search_of_all_pairs(spark):
         assert (got[case].match_dr_no, got[case].shared_codes) == (no, shared)
         assert got[case].likeness == pytest.approx(likeness)
     assert match_open_to_solved_cases(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_leads_do_not_depend_on_blocks(spark, monkeypatch):
+    """Made-up cases of two crimes, compared whole and in many small blocks."""
+    draw = random.Random(7)
+    rows = [(str(i), draw.choice("12"), " ".join(draw.choices([f"c{n}" for n in range(40)], k=draw.randint(1, 6))), draw.choice(["IC", "IC", "AA"])) for i in range(600)]
+    cases = spark.createDataFrame(rows, "dr_no string, crm_cd string, mocodes string, status string")
+    whole = sorted(match_open_to_solved_cases(cases).collect())
+    monkeypatch.setattr(leads, "BLOCK_SETS", 30)
+    parts = sorted(match_open_to_solved_cases(cases).collect())
+    assert len(whole) > 300 and [r[:3] + r[4:] for r in parts] == [r[:3] + r[4:] for r in whole]
+    assert [r.likeness for r in parts] == pytest.approx([r.likeness for r in whole])
