@@ -24,6 +24,8 @@ from blotter import schemas
 from blotter.operators.curation import MONTH_COLUMN, parse_extract
 from blotter.sources.records import add_record, read_records
 
+PART_ROWS = 500_000  # rows of a month that one task merges and writes
+
 _RECORD = "version long, folder string, months array<int>"
 _COLUMNS = list(schemas.CURATED_COLUMNS)
 _CHANGED = T.StructType([T.StructField("change", T.StringType()), *schemas.CURATED_SCHEMA.fields])
@@ -42,6 +44,14 @@ def _month() -> Column:
     return F.coalesce(F.year("date_rptd") * 100 + F.month("date_rptd"), F.lit(0))
 
 
+def _part(parts: dict[int, int]) -> Column:
+    """The part of its month that a row belongs to, equal for equal rows."""
+    several = [F.lit(x) for month, n in parts.items() if n > 1 for x in (month, n)]
+    if not several:
+        return F.lit(0)
+    return F.coalesce(F.pmod(F.xxhash64(*_COLUMNS), F.create_map(*several)[F.col(MONTH_COLUMN)]).cast("int"), F.lit(0))
+
+
 @dataclass(frozen=True)
 class PublishedTable:
     """The curated rows of all extracts, each in its latest publication.
@@ -88,20 +98,23 @@ class PublishedTable:
         """
         new = parse_extract(extract).withColumn(MONTH_COLUMN, _month())
         now = self._rows()
-        covered = new.select(MONTH_COLUMN).union(now.where(F.array_contains("extracts", name)).select(MONTH_COLUMN))
-        months = sorted(r[0] for r in covered.distinct().collect())
+        covers = new.select(MONTH_COLUMN, F.lit(True).alias("covered")).union(now.select(MONTH_COLUMN, F.array_contains("extracts", name)))
+        sizes = covers.groupBy(MONTH_COLUMN).agg(F.max("covered").alias("covered"), F.count("*").alias("n")).where("covered").collect()
+        months = sorted(r[MONTH_COLUMN] for r in sizes)
 
         before = now.where(F.col(MONTH_COLUMN).isin(months))
         before = before.select(*_COLUMNS, MONTH_COLUMN, F.array_remove("extracts", name).alias("extracts"), F.lit(True).alias("known"))
         after = new.select(*_COLUMNS, MONTH_COLUMN, F.array(F.lit(name)).alias("extracts"), F.lit(False).alias("known"))
         # A row comes with at most two different lists, however often it is repeated.
         held = F.array_sort(F.array_distinct(F.flatten(F.collect_set("extracts")))).alias("extracts")
-        merged = before.unionByName(after).groupBy(*_COLUMNS, MONTH_COLUMN).agg(held, F.max("known").alias("known"))
+        # Equal rows meet in the task that writes their month, so each row moves once.
+        dealt = before.unionByName(after).withColumn("part", _part({r[MONTH_COLUMN]: -(-r.n // PART_ROWS) for r in sizes}))
+        merged = dealt.repartition(MONTH_COLUMN, "part").groupBy(*_COLUMNS, MONTH_COLUMN, "part").agg(held, F.max("known").alias("known"))
         change = F.when(F.size("extracts") == 0, "removed").when(~F.col("known"), "added")
 
         version, folder = self.version() + 1, f"{self.path}/rows-{uuid.uuid4().hex}"
         rows = merged.withColumn("change", change).select(_STORED.fieldNames())
-        rows.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN).parquet(folder)
+        rows.write.partitionBy(MONTH_COLUMN).parquet(folder)
         add_record(self.spark, f"{self.path}/versions", _RECORD, version, folder, months)
         return version
 

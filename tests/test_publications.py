@@ -49,6 +49,17 @@ def test_withdrawn_rows_leave_unless_held_elsewhere(spark, tmp_path):
     assert _found(table.read()) == [("4", "IC")]
 
 
+def test_rows_move_once_and_months_split(spark, tmp_path, monkeypatch):
+    """Made-up months larger than a part; equal rows still meet."""
+    monkeypatch.setattr(publications, "PART_ROWS", 10)
+    table = PublishedTable(spark, str(tmp_path / "table"))
+    table.replace("old", _raw(spark, *((str(n), JAN, "IC") for n in range(60)), ("x", FEB, "IC")))
+    table.replace("new", _raw(spark, *((str(n % 40), JAN, "IC") for n in range(80)), ("y", NONE, "IC")))
+    assert _found(table.read()) == sorted([(str(n), "IC") for n in range(60)] + [("x", "IC"), ("y", "IC")])
+    table.replace("old", _raw(spark))
+    assert _found(table.read()) == sorted([(str(n), "IC") for n in range(40)] + [("y", "IC")])
+
+
 def test_equals_curation_after_rerun_and_stop(spark, sf0001, tmp_path, monkeypatch):
     """A made-up first publication, a stop before the switch, and a repeated run."""
     t = IncidentTables(spark, sf0001)
