@@ -31,7 +31,9 @@ LEAST_LIKELY = 0.9
 def _details(rows: DataFrame, number: Column) -> DataFrame:
     """One struct per row with what is compared, and its ``number``. The place is the
     address, which also stands for the point of its block."""
-    address = F.nullif(F.regexp_replace(F.lower(F.trim("location")), r"\s+", " "), F.lit(""))
+    address = F.regexp_replace(F.lower(F.trim("location")), r"\s+", " ")
+    # Not nullif: its common expression keeps Spark from dropping an earlier distinct of whole rows.
+    address = F.when(address != "", address)
     point = F.when(is_located(), F.concat_ws(",", "lat", "lon"))
     parts = {"day": F.unix_date("date_occ"), "place": F.coalesce(address, point), "area": area_number("area")}
     return rows.select(number.alias("number"), F.struct(*((parts[c] if c in parts else F.col(c)).alias(c) for c in COMPARED)).alias("own"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from blotter.operators.linkage import link_reports
+from blotter.operators.linkage import _details, link_reports
 
 _SCHEMA = (
     "dr_no string, day string, area string, location string, crm_cd string, premis_cd string, "
@@ -55,3 +55,10 @@ def test_nothing_to_match(spark):
     for reports, on_file in ((rows, rows[:0]), (rows[:0], rows), (empty, rows), (rows, empty)):
         found = link_reports(_frame(spark, reports), _frame(spark, on_file)).collect()
         assert [r.matched for r in found] == [None] * len(reports)
+
+
+def test_whole_rows_are_not_compared_first(spark):
+    """Details are made distinct once, though the made-up rows were made distinct before."""
+    rows = _frame(spark, _made_up(20)).distinct()
+    plan = _details(rows, rows.dr_no).distinct()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
