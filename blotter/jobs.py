@@ -63,10 +63,10 @@ def curate_incidents(spark: SparkSession, folder: str | IncidentTables) -> DataF
 
 
 def curate_csv_extracts(spark: SparkSession, folder: str | IncidentTables) -> DataFrame:
-    """Curate extracts published as CSV, store the table as CSV and return it."""
+    """Curate extracts published as CSV, store the table as compressed CSV and return it."""
     source = folder if isinstance(folder, IncidentTables) else IncidentTables(spark, folder, fmt="csv")
     path = new_table_path(spark, "curated_csv")
-    write_csv(source.curated(), path)
+    write_csv(source.curated(), path, compression="gzip")
     return read_csv(spark, path, schemas.CURATED_SCHEMA)
 
 

@@ -39,6 +39,14 @@ def test_csv_keeps_every_value(spark):
     assert sorted(got, key=str) == sorted({t or None for t in texts}, key=str)
 
 
+def test_curated_csv_is_compressed(spark, sf0001):
+    published = IncidentTables(spark, tempfile.mkdtemp(prefix="csv-"), fmt="csv")
+    for name in EXTRACT_TABLES:
+        write_csv(IncidentTables(spark, sf0001).extract(name), published.path(name))
+    files = jobs.curate_csv_extracts(spark, published).inputFiles()
+    assert files and all(f.endswith(".csv.gz") for f in files)
+
+
 def test_code_tables(spark):
     rows = [("ic", "Open"), (" IC", "Open"), ("IC", "open"), ("IC", None), ("IC", None), ("IC", None), ("AA", None), (None, "x")]
     names = schemas.CURATED_COLUMNS
