@@ -69,6 +69,18 @@ def test_combinations_equal_a_count_of_all_sets(spark, monkeypatch):
     assert recurring_code_combinations(curated.limit(2)).count() == 0
 
 
+def test_blocks_together_find_every_set(spark, monkeypatch):
+    """Made-up codes, some with a space inside; sets recur in all, but not in every block."""
+    monkeypatch.setattr(combinations, "BLOCK_ROWS", 70)
+    monkeypatch.setattr(combinations, "LEAST_INCIDENTS", 30)
+    draw = np.random.default_rng(5)
+    raw = [(f"a {draw.integers(3)}", " ".join(map(str, draw.integers(0, 7, 4)))) for _ in range(400)]
+    curated = spark.createDataFrame(raw, "crm_cd string, mocodes string").selectExpr("*", "'' premis_cd", "'' weapon_used_cd")
+    want = _counted([{f"crime:{c}", *(f"mo:{m}" for m in ms.split())} for c, ms in raw], 30)
+    got = {r.codes: r.incidents for r in recurring_code_combinations(curated).collect()}
+    assert got == {" ".join(s): n for s, n in want.items() if len(s) > 1} and len(got) > 10
+
+
 def test_every_span_within_five_percent(spark, sf0001):
     got = jobs.distinct_blocks_any_period(spark, sf0001).toPandas()
     rows = IncidentTables(spark, sf0001).curated().select("lat", "lon", "date_rptd").toPandas().dropna()
