@@ -2,11 +2,13 @@
 
 A city publishes an extract again with corrected and withdrawn rows. Replacing
 it must drop what was withdrawn, but keep a row that another extract still holds.
-The table therefore knows, for each row, which extracts hold it.
+The table therefore keeps the rows of each extract, and of equal rows shows one.
 
-The table is kept by report month. A replacement reads and rewrites only the
-months that the old or the new publication covers, into a new folder, and one
-record then switches these months over. The same folder keeps what left and what
+The table is kept by report month. A replacement writes the extract's rows to a new
+folder, and one record then puts it in force. Other extracts are only compared by
+hashes, in the months that the old or the new publication covers; their rows stay
+where they are. If the shown one of equal rows leaves, the folder gets another, in the
+name of an extract that still holds it. The same folder keeps what left and what
 entered, so other tables can follow the changes.
 """
 
@@ -24,15 +26,16 @@ from blotter import schemas
 from blotter.operators.curation import MONTH_COLUMN, parse_extract
 from blotter.sources.records import add_record, read_records
 
-PART_ROWS = 500_000  # rows of a month that one task merges and writes
+PART_ROWS = 200_000  # rows of a month that one task merges and writes
 
-_RECORD = "version long, folder string, months array<int>"
+_RECORD = "version long, folder string, extract string"
 _COLUMNS = list(schemas.CURATED_COLUMNS)
 _CHANGED = T.StructType([T.StructField("change", T.StringType()), *schemas.CURATED_SCHEMA.fields])
 _STORED = T.StructType(
     [
         *schemas.CURATED_SCHEMA.fields,
-        T.StructField("extracts", T.ArrayType(T.StringType())),
+        T.StructField("extract", T.StringType()),
+        T.StructField("shown", T.BooleanType()),
         T.StructField("change", T.StringType()),
         T.StructField(MONTH_COLUMN, T.IntegerType()),
     ]
@@ -52,6 +55,14 @@ def _part(parts: dict[int, int]) -> Column:
     return F.coalesce(F.pmod(F.xxhash64(*_COLUMNS), F.create_map(*several)[F.col(MONTH_COLUMN)]).cast("int"), F.lit(0))
 
 
+def _key(rows: str = "") -> list[Column]:
+    """Two 64-bit hashes that together tell rows apart. Hashes pass over NULLs, so where
+    those are is hashed too."""
+    columns = [F.col(rows + c) for c in _COLUMNS]
+    gaps = F.array(*[c.isNull() for c in columns])
+    return [F.xxhash64(F.lit(seed), *columns, gaps) for seed in (1, 2)]
+
+
 @dataclass(frozen=True)
 class PublishedTable:
     """The curated rows of all extracts, each in its latest publication.
@@ -71,13 +82,12 @@ class PublishedTable:
         return max((r.version for r in self._versions()), default=0)
 
     def _rows(self, version: int | None = None) -> DataFrame:
-        folders = {}
-        for record in self._versions():
-            if version is None or record.version <= version:
-                folders |= {month: record.folder for month in record.months}
+        """The rows of every extract, those not shown too."""
+        records = [r for r in self._versions() if version is None or r.version <= version]
+        latest = {r.extract: r.version for r in records}
         parts = [
-            self._folder(folder).where(F.col(MONTH_COLUMN).isin([m for m, f in folders.items() if f == folder]))
-            for folder in dict.fromkeys(folders.values())
+            self._folder(r.folder).where(F.col("extract").isin([name for name, since in latest.items() if since <= r.version]))
+            for r in records
         ]
         rows = reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], _STORED)
         return rows.where("change is null or change = 'added'")
@@ -87,7 +97,7 @@ class PublishedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The curated rows, as they are now or were at a version."""
-        return self._rows(version).select(_COLUMNS)
+        return self._rows(version).where("shown").select(_COLUMNS)
 
     def replace(self, name: str, extract: DataFrame) -> int:
         """Make ``extract`` (raw rows) the latest publication of the extract ``name``.
@@ -98,24 +108,42 @@ class PublishedTable:
         """
         new = parse_extract(extract).withColumn(MONTH_COLUMN, _month())
         now = self._rows()
-        covers = new.select(MONTH_COLUMN, F.lit(True).alias("covered")).union(now.select(MONTH_COLUMN, F.array_contains("extracts", name)))
+        own = F.col("extract") == name
+        covers = new.select(MONTH_COLUMN, F.lit(True).alias("covered")).union(now.select(MONTH_COLUMN, own))
         sizes = covers.groupBy(MONTH_COLUMN).agg(F.max("covered").alias("covered"), F.count("*").alias("n")).where("covered").collect()
-        months = sorted(r[MONTH_COLUMN] for r in sizes)
-
-        before = now.where(F.col(MONTH_COLUMN).isin(months))
-        before = before.select(*_COLUMNS, MONTH_COLUMN, F.array_remove("extracts", name).alias("extracts"), F.lit(True).alias("known"))
-        after = new.select(*_COLUMNS, MONTH_COLUMN, F.array(F.lit(name)).alias("extracts"), F.lit(False).alias("known"))
-        # A row comes with at most two different lists, however often it is repeated.
-        held = F.array_sort(F.array_distinct(F.flatten(F.collect_set("extracts")))).alias("extracts")
+        part = _part({r[MONTH_COLUMN]: -(-r.n // PART_ROWS) for r in sizes}).alias("part")
+
+        row, no, none = F.struct(*_COLUMNS).alias("row"), F.lit(False), F.lit(None)
+        flags = lambda fresh, former, here, other, there: (
+            fresh.alias("fresh"), former.alias("former"), here.alias("here"), other.cast("string").alias("other"), there.alias("there")
+        )
+        keys = lambda columns: [c.cast("long").alias(name) for c, name in zip(columns, ("key_1", "key_2"))]
+        fresh = new.select(MONTH_COLUMN, part, row, *keys([none, none]), *flags(~no, no, no, none, no))
+        former = now.where(own).select(MONTH_COLUMN, part, row, *keys([none, none]), *flags(no, ~no, F.col("shown"), none, no))
+        others = now.where(~own & F.col(MONTH_COLUMN).isin([r[MONTH_COLUMN] for r in sizes])).select(
+            MONTH_COLUMN, part, none.cast(schemas.CURATED_SCHEMA).alias("row"), *keys(_key()), *flags(no, no, no, F.col("extract"), F.col("shown"))
+        )
         # Equal rows meet in the task that writes their month, so each row moves once.
-        dealt = before.unionByName(after).withColumn("part", _part({r[MONTH_COLUMN]: -(-r.n // PART_ROWS) for r in sizes}))
-        merged = dealt.repartition(MONTH_COLUMN, "part").groupBy(*_COLUMNS, MONTH_COLUMN, "part").agg(held, F.max("known").alias("known"))
-        change = F.when(F.size("extracts") == 0, "removed").when(~F.col("known"), "added")
+        dealt = fresh.unionByName(former).unionByName(others).repartition(MONTH_COLUMN, "part")
+        keyed = dealt.withColumns({k: F.coalesce(k, made) for k, made in zip(("key_1", "key_2"), _key("row."))})
+        merged = keyed.groupBy(MONTH_COLUMN, "part", "key_1", "key_2").agg(
+            F.first("row", ignorenulls=True).alias("row"),
+            *[F.max(c).alias(c) for c in ("fresh", "former", "here", "there")],
+            F.min("other").alias("other"),
+        )
+        left, alone = ~F.col("fresh"), F.col("other").isNull()
+        kept = merged.where(F.col("fresh") | (F.col("former") & (alone | F.col("here"))))
+        rows = kept.select(
+            MONTH_COLUMN,
+            "row.*",
+            F.when(left & ~alone, F.col("other")).otherwise(name).alias("extract"),
+            F.when(left, ~alone).otherwise(~F.col("there")).alias("shown"),
+            F.when(alone & left, "removed").when(alone & ~F.col("former"), "added").alias("change"),
+        )
 
         version, folder = self.version() + 1, f"{self.path}/rows-{uuid.uuid4().hex}"
-        rows = merged.withColumn("change", change).select(_STORED.fieldNames())
-        rows.write.partitionBy(MONTH_COLUMN).parquet(folder)
-        add_record(self.spark, f"{self.path}/versions", _RECORD, version, folder, months)
+        rows.write.option("compression", "zstd").partitionBy(MONTH_COLUMN).parquet(folder)
+        add_record(self.spark, f"{self.path}/versions", _RECORD, version, folder, name)
         return version
 
     def changes(self, after: int, upto: int) -> DataFrame:

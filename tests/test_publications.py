@@ -60,6 +60,22 @@ def test_rows_move_once_and_months_split(spark, tmp_path, monkeypatch):
     assert _found(table.read()) == sorted([(str(n), "IC") for n in range(40)] + [("y", "IC")])
 
 
+def test_rows_of_other_extracts_stay_in_place(spark, tmp_path):
+    """Made-up reports; a shown row that leaves is shown for the extract that still holds it."""
+    table = PublishedTable(spark, str(tmp_path / "table"))
+    table.replace("old", _raw(spark, *((str(n), JAN, "IC") for n in range(60))))
+    folders = set((tmp_path / "table").glob("rows-*"))
+    table.replace("new", _raw(spark, ("1", JAN, "IC"), ("x", JAN, "IC"), ("x", JAN, None)))
+    (added,) = set((tmp_path / "table").glob("rows-*")) - folders
+    assert spark.read.parquet(str(added)).count() == 3 and table.read().count() == 62
+    for _ in range(2):
+        table.replace("old", _raw(spark, ("2", JAN, "IC")))
+        assert _found(table.read().where("status = 'IC'")) == [("1", "IC"), ("2", "IC"), ("x", "IC")]
+    table.replace("old", _raw(spark, ("1", JAN, "IC")))
+    last = table.replace("new", _raw(spark))
+    assert _found(table.read()) == [("1", "IC")] and table.changes(last - 1, last).count() == 2
+
+
 def test_equals_curation_after_rerun_and_stop(spark, sf0001, tmp_path, monkeypatch):
     """A made-up first publication, a stop before the switch, and a repeated run."""
     t = IncidentTables(spark, sf0001)
